@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
-from voucherlens.operators import cleaning, segments, winners
-from voucherlens.schemas import RAW_ASSIGNMENT_SCHEMA
+from voucherlens.functions.timestamps import parse_request_time
+from voucherlens.operators import cleaning, recommend, segments, winners
+from voucherlens.schemas import RAW_ASSIGNMENT_SCHEMA, REQUEST_SCHEMA
 from voucherlens.sources.parquet import read_with_schema, table_path
 
 ASSIGNMENTS = "voucher_assignments"
@@ -29,6 +30,10 @@ def raw_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, RAW_ASSIGNMENT_SCHEMA, table_path(data_dir, ASSIGNMENTS))
 
 
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_with_schema(spark, REQUEST_SCHEMA, table_path(data_dir, REQUESTS))
+
+
 def bands(spark: SparkSession, data_dir: str, scheme: str = "batch") -> BandScheme:
     return scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
 
@@ -131,3 +136,63 @@ def lookup_voucher(spark, data_dir, segment_name="recency_segment", variant="180
                    country="brazil"):
     return winners.lookup_voucher(
         winners.winners(segmented(spark, data_dir)), segment_name, variant, country)
+
+
+# --- recommendation ---------------------------------------------------------
+
+def keyed_winners(spark, data_dir):
+    """Smallest winner per lower-cased country, segment name and variant."""
+    return winners.keyed_winners(winners.winners(segmented(spark, data_dir)))
+
+
+def validate_requests(spark, data_dir):
+    return recommend.validate_requests(requests(spark, data_dir))
+
+
+def parse_timestamp_format(spark, data_dir):
+    return requests(spark, data_dir).select(
+        "customer_id", "last_order_ts", parse_request_time("last_order_ts").alias("last_order"),
+        "first_order_ts", parse_request_time("first_order_ts").alias("first_order"))
+
+
+def request_frequency_variant(spark, data_dir):
+    return recommend.request_frequency_variant(requests(spark, data_dir), bands(spark, data_dir))
+
+
+def elapsed_days(spark, data_dir):
+    return recommend.elapsed_days_table(requests(spark, data_dir), DEFAULT_AS_OF)
+
+
+def request_recency_variant(spark, data_dir, scheme="batch"):
+    return recommend.request_recency_variant(
+        requests(spark, data_dir), bands(spark, data_dir, scheme), DEFAULT_AS_OF)
+
+
+def scheme_mismatch_requests(spark, data_dir):
+    return recommend.scheme_mismatch_requests(
+        requests(spark, data_dir), bands(spark, data_dir, "batch"),
+        bands(spark, data_dir, "serving"), DEFAULT_AS_OF)
+
+
+def recommend_vouchers(spark, data_dir):
+    return recommend.recommend_vouchers(
+        requests(spark, data_dir), keyed_winners(spark, data_dir), bands(spark, data_dir),
+        DEFAULT_AS_OF)
+
+
+def recommend_both_segments(spark, data_dir):
+    return recommend.recommend_both_segments(
+        requests(spark, data_dir), keyed_winners(spark, data_dir), bands(spark, data_dir),
+        DEFAULT_AS_OF)
+
+
+def recommendation_status_summary(spark, data_dir):
+    return recommend.recommendation_status_summary(recommend_vouchers(spark, data_dir))
+
+
+def recommendation_coverage_by_country(spark, data_dir):
+    return recommend.recommendation_coverage_by_country(recommend_vouchers(spark, data_dir))
+
+
+def distinct_requests(spark, data_dir):
+    return recommend.distinct_requests(requests(spark, data_dir))
