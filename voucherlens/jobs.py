@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
 from voucherlens.functions.timestamps import parse_request_time
-from voucherlens.operators import cleaning, recommend, segments, winners
+from voucherlens.operators import cleaning, profiling, recommend, segments, winners
 from voucherlens.schemas import RAW_ASSIGNMENT_SCHEMA, REQUEST_SCHEMA
 from voucherlens.sources.parquet import read_with_schema, table_path
 
@@ -196,3 +196,57 @@ def recommendation_coverage_by_country(spark, data_dir):
 
 def distinct_requests(spark, data_dir):
     return recommend.distinct_requests(requests(spark, data_dir))
+
+
+# --- profiling of the raw export ---------------------------------------------
+
+def profile_shape(spark, data_dir):
+    return profiling.profile_shape(raw_assignments(spark, data_dir))
+
+
+def profile_columns(spark, data_dir):
+    return profiling.profile_columns(raw_assignments(spark, data_dir))
+
+
+def country_value_counts(spark, data_dir):
+    return profiling.country_value_counts(raw_assignments(spark, data_dir))
+
+
+def blank_counts(spark, data_dir):
+    return profiling.blank_counts(raw_assignments(spark, data_dir))
+
+
+def missing_counts(spark, data_dir):
+    return profiling.missing_counts(raw_assignments(spark, data_dir))
+
+
+def integral_counts(spark, data_dir):
+    return profiling.integral_counts(raw_assignments(spark, data_dir))
+
+
+def duplicate_count(spark, data_dir):
+    return profiling.duplicate_count(raw_assignments(spark, data_dir))
+
+
+def duplicate_rows(spark, data_dir):
+    return profiling.duplicate_rows(raw_assignments(spark, data_dir))
+
+
+def rule_violation_counts(spark, data_dir):
+    return profiling.rule_violation_counts(raw_assignments(spark, data_dir))
+
+
+def preview_rows(spark, data_dir):
+    return profiling.preview_rows(raw_assignments(spark, data_dir))
+
+
+def voucher_profile_report(spark, data_dir):
+    return profiling.voucher_profile_report(raw_assignments(spark, data_dir))
+
+
+def country_key(spark, data_dir):
+    return profiling.country_keys(raw_assignments(spark, data_dir), requests(spark, data_dir))
+
+
+def country_case_collisions(spark, data_dir):
+    return profiling.country_case_collisions(clean(spark, data_dir))
