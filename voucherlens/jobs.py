@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
 from voucherlens.functions.timestamps import parse_request_time
-from voucherlens.operators import cleaning, profiling, recommend, segments, winners
+from voucherlens.operators import analytics, cleaning, profiling, recommend, segments, winners
 from voucherlens.schemas import RAW_ASSIGNMENT_SCHEMA, REQUEST_SCHEMA
 from voucherlens.sources.parquet import read_with_schema, table_path
 
@@ -250,3 +250,37 @@ def country_key(spark, data_dir):
 
 def country_case_collisions(spark, data_dir):
     return profiling.country_case_collisions(clean(spark, data_dir))
+
+
+# --- analyses of the history ------------------------------------------------
+
+def segment_matrix(spark, data_dir):
+    return analytics.segment_matrix(segmented(spark, data_dir))
+
+
+def monthly_recency_winners(spark, data_dir):
+    return analytics.monthly_recency_winners(segmented(spark, data_dir))
+
+
+def winner_drift_by_year(spark, data_dir):
+    return analytics.winner_drift_by_year(segmented(spark, data_dir))
+
+
+def amount_distribution_by_country(spark, data_dir):
+    return analytics.amount_distribution_by_country(clean(spark, data_dir))
+
+
+def recency_days_stats(spark, data_dir):
+    return analytics.recency_days_stats(segmented(spark, data_dir))
+
+
+def daily_assignment_counts(spark, data_dir):
+    return analytics.daily_assignment_counts(raw_assignments(spark, data_dir), clean(spark, data_dir))
+
+
+def first_order_cohorts(spark, data_dir):
+    return analytics.first_order_cohorts(segmented(spark, data_dir))
+
+
+def winner_backtest(spark, data_dir):
+    return analytics.winner_backtest(segmented(spark, data_dir))
