@@ -10,12 +10,23 @@ a notebook calls; the operators they compose live in ``voucherlens.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
 from voucherlens.functions.timestamps import parse_request_time
+from voucherlens.plans import history_merge, segment_history
+from voucherlens.plans import warehouse_refresh as refresh
 from voucherlens.operators import analytics, cleaning, profiling, recommend, segments, winners
-from voucherlens.schemas import RAW_ASSIGNMENT_SCHEMA, REQUEST_SCHEMA
+from voucherlens.schemas import (
+    ASSIGNMENT_COLUMNS,
+    RAW_ASSIGNMENT_SCHEMA,
+    REQUEST_SCHEMA,
+    TYPED_ASSIGNMENT_SCHEMA,
+)
+from voucherlens.sources import parquet as parquet_source
+from voucherlens.sources.csv import read_csv, write_csv
 from voucherlens.sources.parquet import read_with_schema, table_path
+from voucherlens.sources.storage import fresh_dir
 
 ASSIGNMENTS = "voucher_assignments"
 LATE = "voucher_assignments_late"
@@ -284,3 +295,105 @@ def first_order_cohorts(spark, data_dir):
 
 def winner_backtest(spark, data_dir):
     return analytics.winner_backtest(segmented(spark, data_dir))
+
+
+# --- exploration conversions --------------------------------------------------
+
+def to_int_default(spark, data_dir):
+    return cleaning.to_int_default(raw_assignments(spark, data_dir))
+
+
+def parse_timestamp_auto(spark, data_dir):
+    return cleaning.parse_times_auto(raw_assignments(spark, data_dir))
+
+
+# --- sources, sinks and the warehouse ---------------------------------------
+
+def read_assignments_merged(spark, data_dir):
+    """The export and its late delivery read as one table with merged schemas."""
+    df = parquet_source.read_merged(spark, table_path(data_dir, ASSIGNMENTS),
+                                    table_path(data_dir, LATE))
+    return df.select(*ASSIGNMENT_COLUMNS, "delivered_at", "batch_label")
+
+
+def read_assignment_file(spark, data_dir):
+    return parquet_source.read_assignment_file(spark, table_path(data_dir, ASSIGNMENTS))
+
+
+def write_segmented_csv(spark, data_dir):
+    """Write the segmented history as CSV and return the rows read back."""
+    out = fresh_dir(spark, "segmented-csv")
+    write_csv(segmented(spark, data_dir), out)
+    return segment_history.load_segmented_csv(spark, out)
+
+
+def segment_history_job(spark, data_dir, domain="customer", dataset="voucher"):
+    """Run the segmenting job on the export and return the hand-off it wrote."""
+    base = fresh_dir(spark, "processed")
+    out = segment_history.run_segment_history_job(
+        spark, domain, dataset, table_path(data_dir, ASSIGNMENTS), base, bands(spark, data_dir))
+    return segment_history.load_segmented_csv(spark, out)
+
+
+def load_segmented_csv(spark, data_dir):
+    """Load the segmenting job's CSV hand-off into typed columns by position."""
+    return segment_history_job(spark, data_dir)
+
+
+def clean_lenient_export(spark, data_dir):
+    """The lenient cleaning exported as one CSV file, read back."""
+    out = fresh_dir(spark, "lenient-export")
+    write_csv(cleaning.clean_lenient(raw_assignments(spark, data_dir)), out, single_file=True)
+    return read_csv(spark, out, TYPED_ASSIGNMENT_SCHEMA)
+
+
+def refresh_segmented_table(spark, data_dir, root=None):
+    """Replace the warehouse table's rows with the segmented history."""
+    root = root or fresh_dir(spark, "warehouse")
+    name = refresh.refresh_segmented_table(spark, segmented(spark, data_dir), root)
+    return spark.table(name)
+
+
+def warehouse_refresh(spark, data_dir, root=None):
+    """Segmenting job, then table refresh from its hand-off and both views."""
+    root = root or fresh_dir(spark, "warehouse")
+    handoff = segment_history.run_segment_history_job(
+        spark, "customer", "voucher", table_path(data_dir, ASSIGNMENTS), f"{root}/processed",
+        bands(spark, data_dir))
+    name = refresh.warehouse_refresh(spark, handoff, root)
+    return spark.table(name)
+
+
+def publish_winner_views(spark, data_dir):
+    """Refresh the warehouse, then read both published views, tagged."""
+    warehouse_refresh(spark, data_dir)
+    return refresh.published_winners(spark)
+
+
+def incremental_assignment_merge(spark, data_dir):
+    """History built from the export, with the late delivery merged in."""
+    path = fresh_dir(spark, "history")
+    scheme = bands(spark, data_dir)
+    history_merge.merge_delivery(spark, raw_assignments(spark, data_dir), path, scheme, batch=0)
+    late = spark.read.parquet(table_path(data_dir, LATE))
+    history_merge.merge_delivery(spark, late, path, scheme)
+    history_merge.publish_history_views(spark, path, root=fresh_dir(spark, "warehouse"))
+    return history_merge.history_rows(spark, path)
+
+
+def late_delivery_winner_changes(spark, data_dir):
+    """Winners that change, appear or vanish when the late delivery is merged."""
+    before = winners.winners(segmented(spark, data_dir))
+    after = winners.winners(incremental_assignment_merge(spark, data_dir))
+    b = before.select(*[F.col(c).alias(f"b_{c}") for c in winners.GROUP],
+                      F.col("voucher_amount").alias("before_amount"))
+    a = after.select(*winners.GROUP, F.col("voucher_amount").alias("after_amount"))
+    cond = None
+    for c in winners.GROUP:
+        e = a[c].eqNullSafe(b[f"b_{c}"])
+        cond = e if cond is None else cond & e
+    j = a.join(b, cond, "full_outer")
+    return j.select(
+        *[F.coalesce(F.col(c), F.col(f"b_{c}")).alias(c) for c in winners.GROUP],
+        "before_amount", "after_amount",
+    ).filter(~F.col("before_amount").eqNullSafe(F.col("after_amount")))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherlens.functions.numbers import double_to_int, text_to_int, to_int
-from voucherlens.functions.timestamps import parse_assignment_time
+from voucherlens.functions.timestamps import parse_assignment_time, parse_auto
 from voucherlens.schemas import (
     AMOUNT,
     ASSIGNMENT_COLUMNS,
@@ -169,6 +169,27 @@ def clean_lenient(raw: DataFrame, drop_future: bool = False) -> DataFrame:
     return typed.dropDuplicates()
 
 
+def to_int_default(raw: DataFrame) -> DataFrame:
+    """Order counts and amounts as ints the way the exploration converted them.
+
+    A null or blank order count becomes 0, other text is truncated (junk gives
+    null); a null or NaN amount becomes 0, others are truncated.
+    """
+    orders = F.col(TOTAL_ORDERS)
+    amount = F.col(AMOUNT)
+    return raw.withColumns({
+        TOTAL_ORDERS: F.when(orders.isNull() | (orders == ""), F.lit(0))
+        .otherwise(text_to_int(orders)),
+        AMOUNT: F.when(amount.isNull() | F.isnan(amount), F.lit(0))
+        .otherwise(double_to_int(amount)),
+    })
+
+
+def parse_times_auto(raw: DataFrame) -> DataFrame:
+    """Both assignment time columns as timestamps; other columns unchanged."""
+    return raw.withColumns({TIMESTAMP: parse_auto(TIMESTAMP), LAST_ORDER: parse_auto(LAST_ORDER)})
+
+
 # ---------------------------------------------------------------------------
 # Quality views of the cleaning
 # ---------------------------------------------------------------------------
@@ -394,3 +415,35 @@ FROM c, d, LATERAL (VALUES
   (4, 'not_future', n4, n1 - n4), (5, 'chronology', n5, n4 - n5), (6, 'deduplicated', n6, n5 - n6)
 ) AS v(step_no, step, rows_left, rows_dropped)
 """
+
+TO_INT_DEFAULT_SQL = f"""
+SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts) AS first_order_ts,
+       CASE WHEN total_orders IS NULL OR total_orders = '' THEN 0
+            ELSE {DUCKDB_TEXT_TO_INT.format(c='total_orders')} END AS total_orders,
+       {DUCKDB_DOUBLE_TO_INT.format(c=DUCKDB_FILLED_AMOUNT)} AS voucher_amount
+FROM voucher_assignments
+"""
+
+PARSE_TIMESTAMP_AUTO_SQL = f"""
+SELECT {DUCKDB_PARSE_TIME.format(c='"timestamp"')} AS "timestamp", country_code,
+       {DUCKDB_PARSE_TIME.format(c='last_order_ts')} AS last_order_ts,
+       timezone('UTC', first_order_ts) AS first_order_ts, total_orders, voucher_amount
+FROM voucher_assignments
+"""
+
+READ_ASSIGNMENT_FILE_SQL = """
+SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts) AS first_order_ts,
+       total_orders, voucher_amount
+FROM voucher_assignments
+"""
+
+READ_ASSIGNMENTS_MERGED_SQL = """
+SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts) AS first_order_ts,
+       total_orders, voucher_amount, CAST(NULL AS TIMESTAMP) AS delivered_at,
+       CAST(NULL AS VARCHAR) AS batch_label
+FROM voucher_assignments
+UNION ALL
+SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts),
+       total_orders, voucher_amount, timezone('UTC', delivered_at), batch_label
+FROM voucher_assignments_late
+"""
