@@ -16,7 +16,16 @@ from voucherlens.functions.bands import BandScheme, scheme_from_table
 from voucherlens.functions.timestamps import parse_request_time
 from voucherlens.plans import history_merge, segment_history
 from voucherlens.plans import warehouse_refresh as refresh
-from voucherlens.operators import analytics, cleaning, profiling, recommend, segments, winners
+from voucherlens.operators import (
+    analytics,
+    approximate,
+    cleaning,
+    models,
+    profiling,
+    recommend,
+    segments,
+    winners,
+)
 from voucherlens.schemas import (
     ASSIGNMENT_COLUMNS,
     RAW_ASSIGNMENT_SCHEMA,
@@ -397,3 +406,37 @@ def late_delivery_winner_changes(spark, data_dir):
         *[F.coalesce(F.col(c), F.col(f"b_{c}")).alias(c) for c in winners.GROUP],
         "before_amount", "after_amount",
     ).filter(~F.col("before_amount").eqNullSafe(F.col("after_amount")))
+
+
+# --- approximate statistics and learned segments ------------------------------
+
+def approx_recency_quantiles(spark, data_dir):
+    return approximate.approx_recency_quantiles(clean(spark, data_dir))
+
+
+def approx_distinct_customers(spark, data_dir):
+    return approximate.approx_distinct_customers(requests(spark, data_dir))
+
+
+def approx_top_amounts(spark, data_dir):
+    return approximate.approx_top_amounts(segmented(spark, data_dir))
+
+
+def quantile_frequency_bands(spark, data_dir):
+    return approximate.quantile_frequency_bands(clean(spark, data_dir))
+
+
+def sampled_usage_shares(spark, data_dir):
+    return approximate.sampled_usage_shares(clean(spark, data_dir), 0.01, seed=42)
+
+
+def voucher_amount_classifier(spark, data_dir):
+    """Train on the whole history, then score every request."""
+    model = models.train_amount_classifier(segmented(spark, data_dir))
+    return models.score_requests(model, requests(spark, data_dir), DEFAULT_AS_OF)
+
+
+def kmeans_customer_clusters(spark, data_dir, k=5):
+    """Cluster profiles of the clean history."""
+    _, labelled = models.cluster_assignments(clean(spark, data_dir), k=k)
+    return models.cluster_profiles(labelled)
