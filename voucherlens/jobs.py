@@ -440,3 +440,79 @@ def kmeans_customer_clusters(spark, data_dir, k=5):
     """Cluster profiles of the clean history."""
     _, labelled = models.cluster_assignments(clean(spark, data_dir), k=k)
     return models.cluster_profiles(labelled)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    root = fresh_dir(spark, name)
+    return root, f"{root}/checkpoint"
+
+
+def stream_segment_assignments(spark, data_dir):
+    """Stream the export through cleaning and labelling into a stored history."""
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-history")
+    store = streamed.HistoryStore(root)
+    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
+                                file_glob=f"{ASSIGNMENTS}.parquet")
+    return history_merge.history_rows(spark, store.history)
+
+
+def stream_usage_counts(spark, data_dir):
+    """Usage counts maintained per micro-batch of the streamed export."""
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-counts")
+    store = streamed.HistoryStore(root)
+    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
+                                file_glob=f"{ASSIGNMENTS}.parquet", derived=True)
+    return streamed.read_counts(spark, store)
+
+
+def stream_winner_updates(spark, data_dir):
+    """The winners table maintained per micro-batch of the streamed export."""
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-winners")
+    store = streamed.HistoryStore(root)
+    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
+                                file_glob=f"{ASSIGNMENTS}.parquet", derived=True)
+    return streamed.read_winners(spark, store)
+
+
+def stream_recommend_requests(spark, data_dir):
+    """Requests streamed and scored against winners fixed beforehand."""
+    from voucherlens.streaming import requests as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-requests")
+    streamed.save_keyed_winners(keyed_winners(spark, data_dir), f"{root}/winners")
+    streamed.run_request_stream(spark, data_dir, f"{root}/winners", f"{root}/scored", checkpoint,
+                                bands(spark, data_dir), DEFAULT_AS_OF,
+                                file_glob=f"{REQUESTS}.parquet")
+    return spark.read.parquet(f"{root}/scored")
+
+
+def stream_daily_country_counts(spark, data_dir):
+    """Raw rows per UTC day and country counted from the streamed export."""
+    from voucherlens.streaming import daily
+
+    root, checkpoint = _stream_dirs(spark, "stream-daily")
+    daily.run_daily_counts(spark, data_dir, f"{root}/counts", checkpoint,
+                           file_glob=f"{ASSIGNMENTS}.parquet")
+    return daily.read_daily_counts(spark, f"{root}/counts")
+
+
+def stream_late_delivery_merge(spark, data_dir):
+    """History from the export, then the late delivery merged as a stream."""
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-late")
+    store = streamed.HistoryStore(root)
+    scheme = bands(spark, data_dir)
+    history_merge.merge_delivery(spark, raw_assignments(spark, data_dir), store.history, scheme,
+                                 batch=0)
+    streamed.run_late_delivery_stream(spark, data_dir, store, checkpoint, scheme,
+                                      file_glob=f"{LATE}.parquet")
+    return history_merge.history_rows(spark, store.history)
