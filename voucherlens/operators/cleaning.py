@@ -447,3 +447,37 @@ SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts)
        total_orders, voucher_amount, timezone('UTC', delivered_at), batch_label
 FROM voucher_assignments_late
 """
+
+#: Rejected raw rows with the first rule that rejected them.  Of equal typed
+#: rows the copy with the smallest raw values (nulls first) survives.
+QUARANTINE_REJECTED_ASSIGNMENTS_SQL = f"""
+WITH r AS (
+  SELECT "timestamp" AS r_ts, country_code AS r_cc, last_order_ts AS r_lo,
+         timezone('UTC', first_order_ts) AS r_fo, total_orders AS r_to, voucher_amount AS r_va,
+         (total_orders IS NOT NULL AND total_orders NOT IN ('', '0.0')) AS valid,
+         t.*
+  FROM voucher_assignments, LATERAL (
+    SELECT {DUCKDB_PARSE_TIME.format(c='"timestamp"')} AS ts, country_code AS cc,
+           {DUCKDB_PARSE_TIME.format(c='last_order_ts')} AS lo,
+           timezone('UTC', first_order_ts) AS fo,
+           {DUCKDB_TEXT_TO_INT.format(c='total_orders')} AS o,
+           {DUCKDB_DOUBLE_TO_INT.format(c=DUCKDB_FILLED_AMOUNT)} AS a
+  ) t
+), j AS (
+  SELECT *, CASE WHEN NOT valid THEN 'invalid_orders'
+                 WHEN ts IS NULL OR lo IS NULL OR fo IS NULL THEN 'missing_time'
+                 WHEN lo > ts THEN 'future_last_order'
+                 WHEN lo < fo THEN 'order_before_first' END AS reason
+  FROM r
+), d AS (
+  SELECT *, row_number() OVER (PARTITION BY ts, cc, lo, fo, o, a
+    ORDER BY r_ts NULLS FIRST, r_cc NULLS FIRST, r_lo NULLS FIRST, r_fo NULLS FIRST,
+             r_to NULLS FIRST, r_va NULLS FIRST) AS rn
+  FROM j WHERE reason IS NULL
+)
+SELECT r_ts AS "timestamp", r_cc AS country_code, r_lo AS last_order_ts, r_fo AS first_order_ts,
+       r_to AS total_orders, r_va AS voucher_amount, reason
+FROM j WHERE reason IS NOT NULL
+UNION ALL
+SELECT r_ts, r_cc, r_lo, r_fo, r_to, r_va, 'duplicate' FROM d WHERE rn > 1
+"""
