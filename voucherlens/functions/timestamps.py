@@ -2,8 +2,9 @@
 
 Assignment exports write times in a few ISO-like forms.  Spark's plain string
 cast accepts far more than that (bare dates, any offset, leading blanks), so
-each parser first checks the text against the forms it accepts and then casts a
-normalised ``yyyy-MM-ddTHH:mm:ss[.ffffff]Z`` string.  The explicit ``Z`` makes the
+each parser first checks the text against the forms it accepts (one regular
+expression match) and then casts a normalised ``yyyy-MM-ddTHH:mm:ss[.ffffff]Z``
+string.  The explicit ``Z`` makes the
 result the same instant whatever ``spark.sql.session.timeZone`` says.
 """
 
@@ -27,18 +28,27 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _iso_utc(c: Column) -> Column:
+    """'yyyy-MM-ddTHH:mm:ss[.f]Z' from text already known to be in an accepted form.
+
+    Built with substring and concat, which are much cheaper per row than a
+    regular-expression replacement.
+    """
+    suffix = F.when(c.endswith("Z"), 1).when(c.endswith("+00:00"), 6).otherwise(0)
+    clock = c.substr(F.lit(12), F.length(c) - suffix - F.lit(11))
+    return F.concat(c.substr(1, 10), F.lit("T"), clock, F.lit("Z"))
+
+
 def parse_assignment_time(c: Column | str) -> Column:
     """Timestamp from assignment time text; null for any other text or null."""
     c = _as_col(c)
-    iso = F.regexp_replace(c, ASSIGNMENT_TIME_PATTERN, "$1T$2Z")
-    return F.when(c.rlike(ASSIGNMENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    return F.when(c.rlike(ASSIGNMENT_TIME_PATTERN), _iso_utc(c).try_cast("timestamp"))
 
 
 def parse_request_time(c: Column | str) -> Column:
     """Timestamp from request time text in one of its two accepted forms."""
     c = _as_col(c)
-    iso = F.regexp_replace(c, REQUEST_TIME_PATTERN, "$1T$2$3Z")
-    return F.when(c.rlike(REQUEST_TIME_PATTERN), iso.try_cast("timestamp"))
+    return F.when(c.rlike(REQUEST_TIME_PATTERN), _iso_utc(c).try_cast("timestamp"))
 
 
 def parse_with_pattern(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

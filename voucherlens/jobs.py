@@ -55,8 +55,15 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, REQUEST_SCHEMA, table_path(data_dir, REQUESTS))
 
 
+_SCHEMES: dict[tuple[str, str, str], BandScheme] = {}
+
+
 def bands(spark: SparkSession, data_dir: str, scheme: str = "batch") -> BandScheme:
-    return scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
+    """The band scheme stored in ``segment_bands``, read once per session and folder."""
+    key = (spark.sparkContext.applicationId, data_dir, scheme)
+    if key not in _SCHEMES:
+        _SCHEMES[key] = scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
+    return _SCHEMES[key]
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,14 +78,28 @@ def typed_assignment_columns(df: DataFrame) -> dict[str, Column]:
     }
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Project ``columns`` so that each is evaluated exactly once per row.
+
+    Catalyst pushes a filter below the projection that feeds it and inlines
+    the projected expressions into the condition, so a filter on a parsed
+    time would parse the text again for every comparison.  Producing the
+    columns through a one-element ``inline`` generator stops that pushdown:
+    the parsing runs once, and later filters compare the stored values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[e.alias(n) for n, e in columns.items()]))))
+
+
 def cast_assignment_columns(df: DataFrame) -> DataFrame:
     """Type the raw columns; text that does not parse becomes null.
 
     Times become UTC timestamps, the order count and amount become ints by
-    truncation toward zero.  Rows are neither added nor dropped.
+    truncation toward zero.  Rows are neither added nor dropped; columns
+    beyond the six assignment columns pass through unchanged.
     """
-    return df.withColumns(typed_assignment_columns(df)).select(*ASSIGNMENT_COLUMNS,
-        *[c for c in df.columns if c not in ASSIGNMENT_COLUMNS])
+    typed = typed_assignment_columns(df)
+    extra = [c for c in df.columns if c not in ASSIGNMENT_COLUMNS]
+    return computed_once(df, {c: typed.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS + extra})
 
 
 def cast_column(df: DataFrame, column: str, to_type: str) -> DataFrame:
@@ -127,6 +141,11 @@ def filter_order_chronology(df: DataFrame) -> DataFrame:
     return df.filter(chronology_condition())
 
 
+def filter_time_rules(df: DataFrame) -> DataFrame:
+    """Both time rules at once: first order <= last order <= assignment."""
+    return df.filter(F.col(LAST_ORDER).between(F.col(FIRST_ORDER), F.col(TIMESTAMP)))
+
+
 def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one copy of each distinct row (nulls equal nulls)."""
     return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
@@ -139,8 +158,7 @@ def clean_assignments(raw: DataFrame) -> DataFrame:
         .transform(filter_valid_orders)
         .transform(fill_missing_amounts)
         .transform(cast_assignment_columns)
-        .transform(filter_not_future)
-        .transform(filter_order_chronology)
+        .transform(filter_time_rules)
         .transform(dedup_rows)
     )
 
@@ -266,12 +284,11 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_row_id"),
         valid_orders_condition().alias("_valid"),
     ))
-    typed = rows.select(
-        "_row_id", "_valid",
-        *[F.col(f"raw_{c}") for c in ASSIGNMENT_COLUMNS],
-        *[(typed_cols[c] if c in typed_cols else F.col(c)).alias(f"t_{c}")
-          for c in ASSIGNMENT_COLUMNS],
-    )
+    typed = computed_once(rows, {
+        "_row_id": F.col("_row_id"), "_valid": F.col("_valid"),
+        **{f"raw_{c}": F.col(f"raw_{c}") for c in ASSIGNMENT_COLUMNS},
+        **{f"t_{c}": typed_cols.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS},
+    })
     t = {c: F.col(f"t_{c}") for c in ASSIGNMENT_COLUMNS}
     reason = (
         F.when(~F.col("_valid"), "invalid_orders")

@@ -22,9 +22,31 @@ def read_merged(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def read_with_schema(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
-    """Read Parquet files with a known schema; no footer merging."""
-    return spark.read.schema(schema).parquet(*paths)
+def read_with_schema(spark: SparkSession, schema: T.StructType, *paths: str,
+                     spread: bool = True) -> DataFrame:
+    """Read Parquet files with a known schema; no footer merging.
+
+    With ``spread``, a read that yields fewer splits than the session has
+    cores is spread over the cores (see :func:`spread_small_input`).
+    """
+    df = spark.read.schema(schema).parquet(*paths)
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's cores.
+
+    A small export stored as a single Parquet row group is read by one task,
+    which would then parse every row alone.  Such a scan is hash-partitioned
+    on a row id (no sort, no skew: every row has its own id) so that the
+    per-row work runs on all cores.  A large input already splits into at
+    least as many tasks as there are cores and is returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.monotonically_increasing_id())
 
 
 def read_assignment_file(spark: SparkSession, path: str) -> DataFrame:
