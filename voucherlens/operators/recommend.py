@@ -98,10 +98,10 @@ def _classify(segment: Column, bands: BandScheme, as_of: Column, required: list[
         F.when(segment == FREQUENCY, bands.label(FREQUENCY, F.col(TOTAL_ORDERS)))
         .when(segment == RECENCY, bands.label(RECENCY, days))
     )
-    status = (
-        F.when(payload_status(segment, required).isNotNull(), payload_status(segment, required))
-        .when((segment == RECENCY) & last.isNull(), "invalid_timestamp")
-        .when(variant.isNull(), "out_of_range")
+    status = F.coalesce(
+        payload_status(segment, required),
+        F.when((segment == RECENCY) & last.isNull(), "invalid_timestamp")
+        .when(variant.isNull(), "out_of_range"),
     )
     return status, F.when(status.isNull(), variant)
 
