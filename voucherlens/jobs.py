@@ -314,6 +314,14 @@ def winner_backtest(spark, data_dir):
     return analytics.winner_backtest(segmented(spark, data_dir))
 
 
+def unbanded_assignment_share(spark, data_dir):
+    return analytics.unbanded_assignment_share(segmented(spark, data_dir))
+
+
+def recommended_amount_mix(spark, data_dir):
+    return analytics.recommended_amount_mix(recommend_vouchers(spark, data_dir))
+
+
 # --- exploration conversions --------------------------------------------------
 
 def to_int_default(spark, data_dir):
