@@ -8,8 +8,9 @@ delivery cleans and labels it, removes rows already stored by an earlier
 batch, and writes the rest as the delivery's own ``batch`` partition:
 
 * no stored row is rewritten, so a merge costs what the delivery costs;
-* the anti-join against the history is keyed on ``month`` first, so dynamic
-  partition pruning reads only the months the delivery touches;
+* the history is read only for the months the delivery touches: their list
+  (bounded by the calendar, not by the data) is taken from the delivery's
+  timestamps and applied as a partition filter before the anti-join;
 * the write replaces only this batch's partitions, so replaying the same batch
   after a failure gives the same history, and merging the same rows again
   under a new batch number adds nothing.
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.functions.days import utc_month_start
+from voucherlens.functions.timestamps import parse_assignment_time
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.schemas import ASSIGNMENT_COLUMNS, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, TIMESTAMP
 from voucherlens.sources import warehouse
@@ -56,10 +58,35 @@ def init_history(spark: SparkSession, path: str) -> None:
     empty.write.mode("append").partitionBy("batch", "month").parquet(path)
 
 
-def new_rows(spark: SparkSession, segmented: DataFrame, path: str, batch: int) -> DataFrame:
-    """Rows of ``segmented`` not already stored by a batch before ``batch``."""
+#: Most months a single delivery may touch (a century); more is refused.
+MAX_DELIVERY_MONTHS = 1200
+
+
+def delivery_months(raw: DataFrame) -> list:
+    """The UTC months of a raw delivery's parseable assignment times."""
+    months = (
+        raw.select(utc_month_start(parse_assignment_time(TIMESTAMP)).alias("m"))
+        .filter(F.col("m").isNotNull())
+        .distinct()
+        .limit(MAX_DELIVERY_MONTHS + 1)
+        .collect()
+    )
+    if len(months) > MAX_DELIVERY_MONTHS:
+        raise ValueError(f"delivery spans more than {MAX_DELIVERY_MONTHS} months")
+    return [r.m for r in months]
+
+
+def new_rows(spark: SparkSession, segmented: DataFrame, path: str, batch: int,
+             months: list | None = None) -> DataFrame:
+    """Rows of ``segmented`` not already stored by a batch before ``batch``.
+
+    ``months``, when given, must cover every month of ``segmented``; only
+    those partitions of the history are read.
+    """
     incoming = segmented.withColumn("month", utc_month_start(TIMESTAMP))
     stored = read_history(spark, path, before_batch=batch).select("month", *ASSIGNMENT_COLUMNS)
+    if months is not None:
+        stored = stored.filter(F.col("month").isin(months))
     cond = incoming["month"] == stored["month"]
     for c in ASSIGNMENT_COLUMNS:
         cond = cond & incoming[c].eqNullSafe(stored[c])
@@ -82,24 +109,27 @@ def next_batch(spark: SparkSession, path: str) -> int:
 
 
 def merge_segmented(spark: SparkSession, segmented: DataFrame, path: str,
-                    batch: int | None = None, deduplicate: bool = True) -> int:
+                    batch: int | None = None, deduplicate: bool = True,
+                    months: list | None = None) -> int:
     """Merge segmented rows into the history; returns the batch number used.
 
     Pass ``deduplicate=False`` when the rows are already distinct (the output
-    of the batch cleaning is), to skip a shuffle.
+    of the batch cleaning is), to skip a shuffle, and ``months`` (see
+    :func:`delivery_months`) to read only the history partitions they touch.
     """
     init_history(spark, path)
     batch = next_batch(spark, path) if batch is None else batch
     rows = segmented.dropDuplicates(SEGMENTED_COLUMNS) if deduplicate else segmented
-    write_batch(new_rows(spark, rows, path, batch), path, batch)
+    write_batch(new_rows(spark, rows, path, batch, months), path, batch)
     return batch
 
 
 def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
                    bands: BandScheme = BATCH_BANDS, batch: int | None = None) -> int:
     """Clean, label and merge a raw delivery; extra delivery columns are ignored."""
-    return merge_segmented(spark, process_vouchers(raw.select(*ASSIGNMENT_COLUMNS), bands),
-                           path, batch, deduplicate=False)
+    raw = raw.select(*ASSIGNMENT_COLUMNS)
+    return merge_segmented(spark, process_vouchers(raw, bands), path, batch,
+                           deduplicate=False, months=delivery_months(raw))
 
 
 def publish_history_views(spark: SparkSession, path: str, schema: str = warehouse.SCHEMA,

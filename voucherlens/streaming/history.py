@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.plans import history_merge
@@ -128,9 +129,13 @@ def merge_micro_batch(store: HistoryStore, bands: BandScheme, derived: bool):
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        history_merge.merge_segmented(
-            spark, process_vouchers(batch_df.select(*ASSIGNMENT_COLUMNS), bands),
-            store.history, batch=batch_id + 1, deduplicate=False)
+        raw = batch_df.select(*ASSIGNMENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            history_merge.merge_segmented(
+                spark, process_vouchers(raw, bands), store.history, batch=batch_id + 1,
+                deduplicate=False, months=history_merge.delivery_months(raw))
+        finally:
+            raw.unpersist()
         if derived:
             _update_counts_and_winners(spark, store, batch_id + 1)
 
