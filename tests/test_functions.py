@@ -93,3 +93,21 @@ def test_band_table_matches_built_in_schemes(spark, sf0001):
     table = spark.read.parquet(f"{sf0001}/segment_bands.parquet")
     assert scheme_from_table(table, "batch") == BATCH_BANDS
     assert scheme_from_table(table, "serving") == SERVING_BANDS
+
+
+def test_pattern_parse_reads_seconds_not_fractions(spark):
+    from voucherlens.functions.timestamps import parse_with_pattern
+
+    got = one_col(spark, ["2019-03-04 03:04:56", "2019-03-04T03:04:56", "junk"],
+                  lambda c: parse_with_pattern(c, "yyyy-MM-dd HH:mm:ss"))
+    assert got == [dt.datetime(2019, 3, 4, 3, 4, 56), None, None]
+
+
+def test_single_column_cast_is_lenient(spark):
+    from voucherlens.operators.cleaning import cast_column
+
+    df = spark.createDataFrame([("3.0", "x", 2.9), ("abc", "y", float("nan"))],
+                               "a string, b string, c double")
+    out = cast_column(cast_column(df, "a", "int"), "c", "int")
+    assert [tuple(r) for r in out.collect()] == [(3, "x", 2), (None, "y", None)]
+    assert dict(out.dtypes) == {"a": "int", "b": "string", "c": "int"}

@@ -97,3 +97,19 @@ def test_segment_job_rejects_unknown_names_and_writes_the_dataset(spark, scratch
     first = Counter(map(tuple, load_segmented_csv(spark, out).collect()))
     run_segment_history_job(spark, "customer", "voucher", raw, scratch)
     assert Counter(map(tuple, load_segmented_csv(spark, out).collect())) == first
+
+
+def test_command_line_segments_a_dataset(spark, scratch, sf0001):
+    from voucherlens.cli import main
+
+    raw_base = f"{scratch}/raw"
+    spark.read.parquet(f"{sf0001}/voucher_assignments.parquet").write.parquet(
+        f"{raw_base}/customer/voucher")
+    out = main(["segment", "--domain", "customer", "--dataset", "voucher", "--raw-base", raw_base,
+                "--processed-base", f"{scratch}/processed",
+                "--bands", f"{sf0001}/segment_bands.parquet"])
+    assert out == f"{scratch}/processed/customer/voucher"
+    from voucherlens import jobs
+
+    assert Counter(map(tuple, load_segmented_csv(spark, out).collect())) == \
+        Counter(map(tuple, jobs.segmented(spark, sf0001).collect()))

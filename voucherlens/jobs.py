@@ -28,7 +28,6 @@ from voucherlens.operators import (
 )
 from voucherlens.schemas import (
     ASSIGNMENT_COLUMNS,
-    SEGMENTED_COLUMNS,
     RAW_ASSIGNMENT_SCHEMA,
     REQUEST_SCHEMA,
     TYPED_ASSIGNMENT_SCHEMA,
