@@ -78,16 +78,22 @@ def typed_assignment_columns(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Project ``columns`` so that each is evaluated exactly once per row.
+def computed_once(df: DataFrame, computed: dict[str, Column],
+                  keep: Sequence[str] = (), order: Sequence[str] | None = None) -> DataFrame:
+    """Add ``computed`` columns so that each is evaluated exactly once per row.
 
     Catalyst pushes a filter below the projection that feeds it and inlines
     the projected expressions into the condition, so a filter on a parsed
     time would parse the text again for every comparison.  Producing the
-    columns through a one-element ``inline`` generator stops that pushdown:
-    the parsing runs once, and later filters compare the stored values.
+    computed columns through a one-element ``inline`` generator stops that:
+    the parsing runs once and later filters compare stored values.  Columns in
+    ``keep`` pass through the generator's input unchanged, so filters on them
+    (a country, say) are still pushed down to the scan.  ``order`` sets the
+    output column order (default: ``keep`` then ``computed``).
     """
-    return df.select(F.inline(F.array(F.struct(*[e.alias(n) for n, e in columns.items()]))))
+    row = F.inline(F.array(F.struct(*[e.alias(n) for n, e in computed.items()])))
+    out = df.select(*[F.col(c) for c in keep], row)
+    return out.select(*(order or [*keep, *computed]))
 
 
 def cast_assignment_columns(df: DataFrame) -> DataFrame:
@@ -98,8 +104,9 @@ def cast_assignment_columns(df: DataFrame) -> DataFrame:
     beyond the six assignment columns pass through unchanged.
     """
     typed = typed_assignment_columns(df)
+    keep = [c for c in df.columns if c not in typed]
     extra = [c for c in df.columns if c not in ASSIGNMENT_COLUMNS]
-    return computed_once(df, {c: typed.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS + extra})
+    return computed_once(df, typed, keep, order=ASSIGNMENT_COLUMNS + extra)
 
 
 def cast_column(df: DataFrame, column: str, to_type: str) -> DataFrame:
@@ -284,11 +291,11 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_row_id"),
         valid_orders_condition().alias("_valid"),
     ))
-    typed = computed_once(rows, {
-        "_row_id": F.col("_row_id"), "_valid": F.col("_valid"),
-        **{f"raw_{c}": F.col(f"raw_{c}") for c in ASSIGNMENT_COLUMNS},
-        **{f"t_{c}": typed_cols.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS},
-    })
+    typed = computed_once(
+        rows,
+        {f"t_{c}": typed_cols.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS},
+        keep=["_row_id", "_valid", *[f"raw_{c}" for c in ASSIGNMENT_COLUMNS]],
+    )
     t = {c: F.col(f"t_{c}") for c in ASSIGNMENT_COLUMNS}
     reason = (
         F.when(~F.col("_valid"), "invalid_orders")

@@ -38,15 +38,18 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A small export stored as a single Parquet row group is read by one task,
     which would then parse every row alone.  Such a scan is hash-partitioned
-    on a row id (no sort, no skew: every row has its own id) so that the
-    per-row work runs on all cores.  A large input already splits into at
-    least as many tasks as there are cores and is returned unchanged, so this
-    never adds a shuffle at scale.
+    on a hash of the whole row so that the per-row work runs on all cores.
+    The hash is deterministic, so filters are still pushed into the Parquet
+    reader below it and a retried task sends every row to the same place, and
+    it needs no sort (unlike round-robin).  Exact copies share a partition,
+    which only matters for these small inputs: a large input already splits
+    into at least as many tasks as there are cores and is returned unchanged,
+    so this never adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.monotonically_increasing_id())
+    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def read_assignment_file(spark: SparkSession, path: str) -> DataFrame:
