@@ -93,10 +93,13 @@ def test_segment_job_rejects_unknown_names_and_writes_the_dataset(spark, scratch
         processor_for("supplier", "voucher")
     raw = f"{sf0001}/voucher_assignments.parquet"
     out = run_segment_history_job(spark, "customer", "voucher", raw, scratch)
-    assert out == f"{scratch}/customer/voucher"
+    assert out.startswith(f"{scratch}/customer/voucher/")
     first = Counter(map(tuple, load_segmented_csv(spark, out).collect()))
-    run_segment_history_job(spark, "customer", "voucher", raw, scratch)
-    assert Counter(map(tuple, load_segmented_csv(spark, out).collect())) == first
+    again = run_segment_history_job(spark, "customer", "voucher", raw, scratch)
+    assert again != out
+    dataset = f"{scratch}/customer/voucher"
+    assert Counter(map(tuple, load_segmented_csv(spark, dataset).collect())) == first
+    assert load_segmented_csv(spark, dataset).count() == load_segmented_csv(spark, again).count()
 
 
 def test_command_line_segments_a_dataset(spark, scratch, sf0001):
@@ -108,7 +111,7 @@ def test_command_line_segments_a_dataset(spark, scratch, sf0001):
     out = main(["segment", "--domain", "customer", "--dataset", "voucher", "--raw-base", raw_base,
                 "--processed-base", f"{scratch}/processed",
                 "--bands", f"{sf0001}/segment_bands.parquet"])
-    assert out == f"{scratch}/processed/customer/voucher"
+    assert out.startswith(f"{scratch}/processed/customer/voucher/")
     from voucherlens import jobs
 
     assert Counter(map(tuple, load_segmented_csv(spark, out).collect())) == \

@@ -52,7 +52,6 @@ def test_stream_in_parts_with_restart_equals_batch(spark, scratch, sf0001):
 
 def test_replayed_micro_batch_adds_nothing(spark, scratch, sf0001):
     store = streamed.HistoryStore(scratch)
-    streamed.prepare_store(spark, store)
     merge = streamed.merge_micro_batch(store, jobs.bands(spark, sf0001), derived=True)
     raw = spark.read.parquet(f"{sf0001}/voucher_assignments.parquet")
     merge(raw, 0)

@@ -1,7 +1,8 @@
 """An append-only segmented history that late deliveries merge into.
 
-The history is a Parquet folder partitioned by ``batch`` (an increasing
-delivery number) and ``month`` (the first day of the assignment's UTC month;
+The history is a Parquet folder of write-once batches (see
+:mod:`voucherlens.sources.commits`), one per delivery number, partitioned by
+``month`` (the first day of the assignment's UTC month;
 months rather than days keep the number of folders, and so listing costs, low
 while still letting a delivery of recent rows skip most of the history).  Merging a
 delivery cleans and labels it, removes rows already stored by an earlier
@@ -11,9 +12,9 @@ batch, and writes the rest as the delivery's own ``batch`` partition:
 * the history is read only for the months the delivery touches: their list
   (bounded by the calendar, not by the data) is taken from the delivery's
   timestamps and applied as a partition filter before the anti-join;
-* the write replaces only this batch's partitions, so replaying the same batch
-  after a failure gives the same history, and merging the same rows again
-  under a new batch number adds nothing.
+* the write is a new committed attempt of this batch only, so replaying the
+  same batch after a failure gives the same history, and merging the same
+  rows again under a new batch number adds nothing.  Nothing is deleted.
 
 Because every stored row is distinct from those of earlier batches and the
 batch itself is de-duplicated, the history never stores a row twice, whatever
@@ -32,16 +33,14 @@ from voucherlens.functions.timestamps import parse_assignment_time
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.schemas import ASSIGNMENT_COLUMNS, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, TIMESTAMP
 from voucherlens.sources import warehouse
+from voucherlens.sources.commits import current_attempts, read_committed, write_attempt
 
-HISTORY_SCHEMA = T.StructType(
-    SEGMENTED_SCHEMA.fields
-    + [T.StructField("batch", T.LongType()), T.StructField("month", T.DateType())]
-)
+PARTITIONS = {"month": T.DateType()}
 
 
 def read_history(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
     """The stored history (eight columns plus ``batch`` and ``month``)."""
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    df = read_committed(spark, path, SEGMENTED_SCHEMA, PARTITIONS)
     if before_batch is not None:
         df = df.filter(F.col("batch") < F.lit(before_batch))
     return df
@@ -52,12 +51,6 @@ def history_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_history(spark, path).select(*SEGMENTED_COLUMNS)
 
 
-def init_history(spark: SparkSession, path: str) -> None:
-    """Create an empty history folder if there is none."""
-    empty = spark.createDataFrame([], HISTORY_SCHEMA)
-    empty.write.mode("append").partitionBy("batch", "month").parquet(path)
-
-
 #: Most months a single delivery may touch (a century); more is refused.
 MAX_DELIVERY_MONTHS = 1200
 
@@ -94,18 +87,14 @@ def new_rows(spark: SparkSession, segmented: DataFrame, path: str, batch: int,
 
 
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Write ``rows`` as batch ``batch``, replacing only that batch's partitions."""
-    (rows.select(*SEGMENTED_COLUMNS, F.lit(batch).cast("long").alias("batch"), "month")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", "month")
-     .parquet(path))
+    """Write ``rows`` as a new committed attempt of batch ``batch``."""
+    write_attempt(rows.select(*SEGMENTED_COLUMNS, "month"), path, batch, partition_by=["month"])
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
-    """One more than the highest stored batch number (0 for an empty history)."""
-    top = read_history(spark, path).agg(F.max("batch")).first()[0]
-    return 0 if top is None else int(top) + 1
+    """One more than the highest committed batch number (0 for an empty history)."""
+    batches = current_attempts(spark, path)
+    return max(batches) + 1 if batches else 0
 
 
 def merge_segmented(spark: SparkSession, segmented: DataFrame, path: str,
@@ -117,7 +106,6 @@ def merge_segmented(spark: SparkSession, segmented: DataFrame, path: str,
     of the batch cleaning is), to skip a shuffle, and ``months`` (see
     :func:`delivery_months`) to read only the history partitions they touch.
     """
-    init_history(spark, path)
     batch = next_batch(spark, path) if batch is None else batch
     rows = segmented.dropDuplicates(SEGMENTED_COLUMNS) if deduplicate else segmented
     write_batch(new_rows(spark, rows, path, batch, months), path, batch)

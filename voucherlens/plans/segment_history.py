@@ -16,7 +16,8 @@ from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.operators.cleaning import clean_assignments
 from voucherlens.operators.segments import segment_assignments
 from voucherlens.schemas import SEGMENTED_SCHEMA
-from voucherlens.sources.csv import read_csv, write_csv
+from voucherlens.sources.commits import latest_attempt_path
+from voucherlens.sources.csv import read_csv, write_csv_version
 from voucherlens.sources.parquet import read_merged
 
 
@@ -51,13 +52,15 @@ def run_segment_history_job(spark: SparkSession, domain: str, dataset: str, raw_
                             single_file: bool = False) -> str:
     """Read every raw file at ``raw_path`` (schemas merged), process and write CSV.
 
-    The output replaces ``<output_base>/<domain>/<dataset>``; a rerun over the
-    same input writes the same rows.  Returns the output folder.
+    The output becomes the current hand-off of ``<output_base>/<domain>/<dataset>``,
+    replacing an earlier run's for every reader (written once, resolved through
+    the folder's commit log); a rerun over the same input writes the same
+    rows.  Returns the folder holding this run's CSV files.
     """
     process = processor_for(domain, dataset)
     out = dataset_path(output_base, domain, dataset)
-    write_csv(process(read_merged(spark, raw_path), bands), out, single_file=single_file)
-    return out
+    return write_csv_version(process(read_merged(spark, raw_path), bands), out,
+                             single_file=single_file)
 
 
 def run_from_bases(spark: SparkSession, domain: str, dataset: str, raw_base: str,
@@ -67,6 +70,18 @@ def run_from_bases(spark: SparkSession, domain: str, dataset: str, raw_base: str
                                    dataset_path(raw_base, domain, dataset), processed_base, bands)
 
 
+def current_handoff(spark: SparkSession, path: str) -> str:
+    """The folder of CSV files a hand-off path stands for.
+
+    A dataset folder written by :func:`run_segment_history_job` resolves to
+    its current run; any other folder is taken as it is.
+    """
+    try:
+        return latest_attempt_path(spark, path)
+    except FileNotFoundError:
+        return path
+
+
 def load_segmented_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a segmented hand-off folder into typed columns, by position."""
-    return read_csv(spark, path, SEGMENTED_SCHEMA)
+    """Read a segmented hand-off into typed columns, by position."""
+    return read_csv(spark, current_handoff(spark, path), SEGMENTED_SCHEMA)

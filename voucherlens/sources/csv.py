@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voucherlens.sources.commits import latest_attempt_path, write_attempt
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Marks a quoted empty field while reading, so it is not mistaken for null.
 _EMPTY_MARK = "\u0000"
@@ -36,18 +38,30 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               max_records_per_file: int | None = None) -> None:
-    """Write ``df`` as CSV files under ``path``, replacing what was there.
+    """Write ``df`` as CSV files into the new folder ``path`` (it must not exist).
 
     ``single_file`` funnels the rows through one task to produce one file;
     keep it for small outputs that a person or a single-file loader needs.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(**_COMMON)
+    writer = out.write.mode("errorifexists").options(**_COMMON)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)
 
 
+def write_csv_version(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as the new current CSV output of ``path``; returns its folder.
+
+    Each write is a new committed attempt (see
+    :mod:`voucherlens.sources.commits`), so a rerun replaces the output for
+    every reader without deleting the earlier files.
+    """
+    out = df.coalesce(1) if single_file else df
+    write_attempt(out, path, 0, fmt="csv", options=_COMMON)
+    return latest_attempt_path(df.sparkSession, path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by :func:`write_csv`, typing columns by position."""
     df = (

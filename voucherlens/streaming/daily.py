@@ -4,8 +4,8 @@ Counts are a windowed aggregation on the parsed assignment time with a
 watermark: rows may arrive up to ``allowed_lateness`` behind the latest time
 seen and are still counted; state for a day is dropped once the watermark
 passes it, so state stays bounded by the lateness window, not by history.
-Each micro-batch's changed (day, country) counts are written under its batch
-number; the current table is, per key, the value from the latest batch.  Days
+Each micro-batch's changed (day, country) counts are committed as that
+batch's rows; the current table is, per key, the value from the latest batch.  Days
 older than the watermark no longer change.
 """
 
@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 from voucherlens.functions.days import utc_date
 from voucherlens.functions.timestamps import parse_assignment_time
 from voucherlens.schemas import COUNTRY, RAW_ASSIGNMENT_SCHEMA, TIMESTAMP
+from voucherlens.sources.commits import read_committed, write_attempt
 from voucherlens.streaming.sources import parquet_stream, run_to_completion
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField(COUNTRY, T.StringType()),
     T.StructField("raw_rows", T.LongType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -42,9 +42,7 @@ def daily_counts_stream(raw: DataFrame, allowed_lateness: str = "61 days") -> Da
 
 def _write_updates(path: str):
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        (batch_df.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(path))
+        write_attempt(batch_df, path, batch_id)
     return write
 
 
@@ -52,7 +50,6 @@ def run_daily_counts(spark: SparkSession, folder: str, output: str, checkpoint:
                      file_glob: str | None = None, allowed_lateness: str = "61 days",
                      max_files_per_trigger: int | None = None) -> None:
     """Count every raw file that has arrived in ``folder`` and stop."""
-    spark.createDataFrame([], DAILY_SCHEMA).write.mode("append").partitionBy("batch").parquet(output)
     raw = parquet_stream(spark, folder, RAW_ASSIGNMENT_SCHEMA, file_glob, max_files_per_trigger)
     query = (daily_counts_stream(raw, allowed_lateness).writeStream.outputMode("update")
              .foreachBatch(_write_updates(output)).option("checkpointLocation", checkpoint)
@@ -62,6 +59,6 @@ def run_daily_counts(spark: SparkSession, folder: str, output: str, checkpoint:
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current count per (day, country): the value written by the latest batch."""
-    return (spark.read.schema(DAILY_SCHEMA).parquet(output)
+    return (read_committed(spark, output, DAILY_SCHEMA)
             .groupBy("day", COUNTRY)
             .agg(F.max_by("raw_rows", "batch").alias("raw_rows")))

@@ -1,15 +1,16 @@
 """Keep the segmented history, its usage counts and its winners up to date
 as raw assignment files arrive.
 
-Each micro-batch is merged into the append-only history of
+Each micro-batch is merged into the write-once history of
 :mod:`voucherlens.plans.history_merge` under its own batch number.  The stored
 history is the de-duplication state: a row is stored only when no earlier
 batch stored it, however late it arrives, so no watermark can drop a late row
 and no state store grows with the data.  Spark replays only the last,
-uncommitted micro-batch after a restart, and a replay overwrites exactly that
-batch's partitions, so rows are neither lost nor stored twice.
+uncommitted micro-batch after a restart, and a replay commits again exactly that
+batch's rows as a newer committed attempt, so rows are neither lost nor
+stored twice, and nothing is deleted.
 
-Derived tables follow the same rule, one partition per batch:
+Derived tables follow the same rule, one committed attempt per batch:
 
 * usage counts: the partial counts of the rows a batch added;
 * winners: after each batch, the full winners table with the groups that batch
@@ -30,6 +31,7 @@ from voucherlens.plans import history_merge
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.operators.winners import GROUP, top_vouchers, voucher_usage_counts
 from voucherlens.schemas import AMOUNT, ASSIGNMENT_COLUMNS, RAW_ASSIGNMENT_SCHEMA
+from voucherlens.sources.commits import current_attempts, read_committed, write_attempt
 from voucherlens.streaming.sources import parquet_stream, run_to_completion
 
 COUNTS_SCHEMA = T.StructType([
@@ -38,17 +40,9 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("variant", T.StringType()),
     T.StructField(AMOUNT, T.IntegerType()),
     T.StructField("uses", T.LongType()),
-    T.StructField("batch", T.LongType()),
 ])
 
-WINNERS_SCHEMA = T.StructType([
-    T.StructField("segment_name", T.StringType()),
-    T.StructField("country_code", T.StringType()),
-    T.StructField("variant", T.StringType()),
-    T.StructField(AMOUNT, T.IntegerType()),
-    T.StructField("uses", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
+WINNERS_SCHEMA = COUNTS_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -70,37 +64,26 @@ class HistoryStore:
         return f"{self.root}/winners"
 
 
-def _overwrite_batch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
-
-
-def _init(spark: SparkSession, schema: T.StructType, path: str) -> None:
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch").parquet(path)
-
-
 def read_counts(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """Usage counts over everything merged so far."""
-    return (spark.read.schema(COUNTS_SCHEMA).parquet(store.counts)
+    return (read_committed(spark, store.counts, COUNTS_SCHEMA)
             .groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")))
 
 
 def read_winners(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """The winners table as of the latest merged batch."""
-    w = spark.read.schema(WINNERS_SCHEMA).parquet(store.winners)
-    latest = w.agg(F.max("batch")).first()[0]
-    if latest is None:
-        return w.select(*GROUP, AMOUNT).limit(0)
-    return w.filter(F.col("batch") == F.lit(latest)).select(*GROUP, AMOUNT)
+    batches = current_attempts(spark, store.winners)
+    w = read_committed(spark, store.winners, WINNERS_SCHEMA)
+    if not batches:
+        return w.select(*GROUP, AMOUNT)
+    return w.filter(F.col("batch") == F.lit(max(batches))).select(*GROUP, AMOUNT)
 
 
 def _update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch: int) -> None:
     added = history_merge.read_history(spark, store.history).filter(F.col("batch") == batch)
-    counts = voucher_usage_counts(added).withColumn("batch", F.lit(batch).cast("long"))
-    _overwrite_batch(counts, store.counts)
+    write_attempt(voucher_usage_counts(added), store.counts, batch)
 
-    stored = spark.read.schema(COUNTS_SCHEMA).parquet(store.counts).filter(
-        F.col("batch") <= batch)
+    stored = read_committed(spark, store.counts, COUNTS_SCHEMA).filter(F.col("batch") <= batch)
     touched = stored.filter(F.col("batch") == batch).select(*GROUP).distinct()
     cond = None
     for c in GROUP:
@@ -110,18 +93,17 @@ def _update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch:
               .groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")))
     fresh = top_vouchers(totals)
 
-    previous = spark.read.schema(WINNERS_SCHEMA).parquet(store.winners).filter(
-        F.col("batch") < batch)
-    last = previous.agg(F.max("batch")).first()[0]
-    kept = (previous.filter(F.col("batch") == F.lit(last)).select(*GROUP, AMOUNT, "uses")
-            if last is not None else fresh.limit(0))
+    earlier = [b for b in current_attempts(spark, store.winners) if b < batch]
+    previous = read_committed(spark, store.winners, WINNERS_SCHEMA)
+    kept = (previous.filter(F.col("batch") == F.lit(max(earlier))).select(*GROUP, AMOUNT, "uses")
+            if earlier else fresh.select(*GROUP, AMOUNT, "uses").limit(0))
     pcond = None
     for c in GROUP:
         e = kept[c].eqNullSafe(touched[c])
         pcond = e if pcond is None else pcond & e
     unchanged = kept.join(touched, pcond, "left_anti")
     table = unchanged.unionByName(fresh.select(*GROUP, AMOUNT, "uses"))
-    _overwrite_batch(table.withColumn("batch", F.lit(batch).cast("long")), store.winners)
+    write_attempt(table, store.winners, batch)
 
 
 def merge_micro_batch(store: HistoryStore, bands: BandScheme, derived: bool):
@@ -142,13 +124,6 @@ def merge_micro_batch(store: HistoryStore, bands: BandScheme, derived: bool):
     return merge
 
 
-def prepare_store(spark: SparkSession, store: HistoryStore) -> None:
-    """Create empty history, counts and winners folders if absent."""
-    history_merge.init_history(spark, store.history)
-    _init(spark, COUNTS_SCHEMA, store.counts)
-    _init(spark, WINNERS_SCHEMA, store.winners)
-
-
 def stream_into_history(spark: SparkSession, source: DataFrame, store: HistoryStore,
                         checkpoint: str, bands: BandScheme = BATCH_BANDS,
                         derived: bool = False, available_now: bool = True):
@@ -158,7 +133,6 @@ def stream_into_history(spark: SparkSession, source: DataFrame, store: HistorySt
     for an initial load.  With ``available_now`` the query processes what has
     arrived and stops; otherwise it keeps running.
     """
-    prepare_store(spark, store)
     writer = (source.writeStream.foreachBatch(merge_micro_batch(store, bands, derived))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -19,7 +19,7 @@ from voucherlens.streaming.sources import parquet_stream, run_to_completion
 
 def save_keyed_winners(keyed: DataFrame, path: str) -> None:
     """Materialise the keyed winners so every micro-batch reads the same table."""
-    keyed.write.mode("overwrite").parquet(path)
+    keyed.write.mode("errorifexists").parquet(path)
 
 
 def run_request_stream(spark: SparkSession, folder: str, winners_path: str, output: str,
