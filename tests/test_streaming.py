@@ -77,3 +77,16 @@ def test_daily_counts_stream_matches_batch(spark, scratch, sf0001):
     got = rows(daily.read_daily_counts(spark, f"{scratch}/daily"))
     batch = jobs.daily_assignment_counts(spark, sf0001).select("day", "country_code", "raw_rows")
     assert got == rows(batch)
+
+
+def test_closed_days_are_emitted_once_and_match(spark, scratch, sf0001):
+    daily.run_daily_counts(spark, sf0001, f"{scratch}/daily", f"{scratch}/ck",
+                           file_glob="voucher_assignments.parquet",
+                           final_output=f"{scratch}/final")
+    current = {(r.day, r.country_code): r.raw_rows
+               for r in daily.read_daily_counts(spark, f"{scratch}/daily").collect()}
+    final = spark.read.parquet(f"{scratch}/final").collect()
+    keys = [(r.day, r.country_code) for r in final]
+    assert len(keys) == len(set(keys))
+    assert all(current[(r.day, r.country_code)] == r.raw_rows for r in final)
+    assert len(final) < len(current)  # the last days are still open

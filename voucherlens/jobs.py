@@ -33,7 +33,7 @@ from voucherlens.schemas import (
     TYPED_ASSIGNMENT_SCHEMA,
 )
 from voucherlens.sources import parquet as parquet_source
-from voucherlens.sources.csv import read_csv, write_csv
+from voucherlens.sources.csv import read_csv, write_csv, write_csv_version
 from voucherlens.sources.parquet import read_with_schema, table_path
 from voucherlens.sources.storage import fresh_dir
 
@@ -109,8 +109,13 @@ def clean_assignments(spark, data_dir):
     return clean(spark, data_dir)
 
 
-def quarantine_rejected_assignments(spark, data_dir):
-    return cleaning.quarantine_rejected(raw_assignments(spark, data_dir))
+def quarantine_rejected_assignments(spark, data_dir, root=None):
+    """Rejected raw rows with their reason, saved to the quarantine table."""
+    from voucherlens.sources import warehouse
+
+    root = root or fresh_dir(spark, "warehouse")
+    rejected = cleaning.quarantine_rejected(raw_assignments(spark, data_dir))
+    return spark.table(warehouse.save_quarantine(spark, rejected, root))
 
 
 def cleaning_funnel(spark, data_dir):
@@ -345,9 +350,10 @@ def read_assignment_file(spark, data_dir):
 
 
 def write_segmented_csv(spark, data_dir):
-    """Write the segmented history as CSV and return the rows read back."""
+    """Write the segmented history as the current CSV output of a folder and
+    return the rows read back from it."""
     out = fresh_dir(spark, "segmented-csv")
-    write_csv(segmented(spark, data_dir), out)
+    write_csv_version(segmented(spark, data_dir), out)
     return segment_history.load_segmented_csv(spark, out)
 
 
@@ -515,7 +521,8 @@ def stream_daily_country_counts(spark, data_dir):
 
     root, checkpoint = _stream_dirs(spark, "stream-daily")
     daily.run_daily_counts(spark, data_dir, f"{root}/counts", checkpoint,
-                           file_glob=f"{ASSIGNMENTS}.parquet")
+                           file_glob=f"{ASSIGNMENTS}.parquet",
+                           final_output=f"{root}/final_days")
     return daily.read_daily_counts(spark, f"{root}/counts")
 
 

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from voucherlens.schemas import FREQUENCY, RECENCY, SEGMENTED_SCHEMA
 
@@ -36,18 +37,35 @@ def create_schema(spark: SparkSession, schema: str, root: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{root}/{schema}.db'")
 
 
-def create_segmented_table(spark: SparkSession, root: str, schema: str = SCHEMA,
-                           table: str = TABLE) -> str:
-    """Create the schema and the eight-column table if absent; returns its name."""
+def create_table(spark: SparkSession, root: str, schema: str, table: str,
+                 columns: T.StructType) -> str:
+    """Create the schema and an external Parquet table if absent; returns its name."""
     create_schema(spark, schema, root)
     name = f"`{schema}`.`{table}`"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(columns)}) USING parquet "
         f"LOCATION '{root}/{schema}/{table}/empty'"
     )
     return name
 
 
+def create_segmented_table(spark: SparkSession, root: str, schema: str = SCHEMA,
+                           table: str = TABLE) -> str:
+    """Create the schema and the eight-column table if absent; returns its name."""
+    return create_table(spark, root, schema, table, SEGMENTED_SCHEMA)
+
+
+QUARANTINE_TABLE = "voucher_assignment_quarantine"
+
+
+def save_quarantine(spark: SparkSession, rejected: DataFrame, root: str,
+                    schema: str = SCHEMA, table: str = QUARANTINE_TABLE) -> str:
+    """Replace the quarantine table's rows with ``rejected`` (raw columns and reason)."""
+    name = create_table(spark, root, schema, table, rejected.schema)
+    refresh_table(spark, rejected, name, root)
+    return name
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 

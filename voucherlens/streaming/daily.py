@@ -48,13 +48,24 @@ def _write_updates(path: str):
 
 def run_daily_counts(spark: SparkSession, folder: str, output: str, checkpoint: str,
                      file_glob: str | None = None, allowed_lateness: str = "61 days",
-                     max_files_per_trigger: int | None = None) -> None:
-    """Count every raw file that has arrived in ``folder`` and stop."""
+                     max_files_per_trigger: int | None = None,
+                     final_output: str | None = None) -> None:
+    """Count every raw file that has arrived in ``folder`` and stop.
+
+    ``output`` receives the current counts; ``final_output``, when given, a
+    Parquet table of days appended only once the watermark has closed them.
+    """
     raw = parquet_stream(spark, folder, RAW_ASSIGNMENT_SCHEMA, file_glob, max_files_per_trigger)
     query = (daily_counts_stream(raw, allowed_lateness).writeStream.outputMode("update")
              .foreachBatch(_write_updates(output)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_completion(query)
+    if final_output is not None:
+        final = (daily_counts_stream(raw, allowed_lateness).writeStream.outputMode("append")
+                 .format("parquet").option("path", final_output)
+                 .option("checkpointLocation", f"{checkpoint}-final")
+                 .trigger(availableNow=True).start())
+        run_to_completion(final)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
