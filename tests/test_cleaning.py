@@ -83,3 +83,21 @@ def test_casting_keeps_every_row(spark):
     assert dict(typed.dtypes) == {"timestamp": "timestamp", "country_code": "string",
                                   "last_order_ts": "timestamp", "first_order_ts": "timestamp",
                                   "total_orders": "int", "voucher_amount": "int"}
+
+
+def test_expand_counts_repeats_rows_across_chunks(spark):
+    df = spark.createDataFrame([("a", 5), ("b", 1), ("c", 12)], "k string, n long")
+    out = cleaning.expand_counts(df, "n", chunk=4)
+    assert Counter(r.k for r in out.collect()) == Counter({"a": 5, "b": 1, "c": 12})
+    assert out.columns == ["k"]
+
+
+def test_quarantine_of_a_hot_duplicate_group(spark):
+    raw = edge_assignments(spark)
+    hot = raw.filter(F.col("total_orders") == "5.0").limit(1)
+    many = raw
+    for _ in range(9):
+        many = many.unionByName(hot)
+    rejected = cleaning.quarantine_rejected(many)
+    assert rejected.count() + cleaning.clean_assignments(many).count() == many.count()
+    assert rejected.filter(F.col("reason") == "duplicate").count() == 1 + 9

@@ -23,6 +23,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from voucherlens.functions.numbers import double_to_int, text_to_int, to_int
 from voucherlens.functions.timestamps import parse_assignment_time, parse_auto
@@ -269,32 +270,54 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*steps)).alias("s")).select("s.*")
 
 
+#: Copies emitted per task when repeated rows are expanded back into copies.
+EXPAND_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Each row repeated ``count_col`` times, the work spread over the cluster.
+
+    A row standing for many copies is first split into chunks of at most
+    ``chunk`` copies; the chunks are hash-partitioned (deterministically) so
+    that a row repeated across a third of the data is expanded by many tasks
+    instead of one.
+    """
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col).cast("long")
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk))))
+    ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)))
+    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.col("_chunk")))
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))) \
+        .select(*[F.col(f"`{c}`") for c in cols])
+
+
 def quarantine_rejected(raw: DataFrame) -> DataFrame:
     """Every raw row the batch cleaning drops, with the first rule that rejected it.
 
     Reasons, first match wins: ``invalid_orders``, ``missing_time`` (an
     unparseable or null time), ``future_last_order``, ``order_before_first`` and
     ``duplicate`` (a typed row equal to one already kept).  Of each group of
-    equal typed rows exactly one survives: the copy with the smallest raw
-    values, ties broken by a stable row id.
-
-    The survivor of each typed group is found with a ``min`` aggregate (partial
-    aggregation on the map side, so a group holding a third of all rows costs
-    one row per map task), then joined back on the typed key.  A hot key in that
-    join is split by adaptive execution's skew-join handling.
+    equal typed rows exactly one survives: a copy with the smallest raw values
+    (nulls first).
+
+    Rows passing the rules are counted per (typed row, raw spelling) with a
+    map-side combined aggregate, the survivor's spelling is the minimum within
+    its typed row (a window over the few spellings of one typed row), and the
+    surplus copies are expanded back with :func:`expand_counts`.  Nothing
+    depends on row order, so a retried task gives the same answer.
     """
     raw = raw.select(*ASSIGNMENT_COLUMNS)
     typed_cols = typed_assignment_columns(fill_missing_amounts(raw))
     rows = fill_missing_amounts(raw.select(
         *ASSIGNMENT_COLUMNS,
         *[F.col(c).alias(f"raw_{c}") for c in ASSIGNMENT_COLUMNS],
-        F.monotonically_increasing_id().alias("_row_id"),
         valid_orders_condition().alias("_valid"),
     ))
     typed = computed_once(
         rows,
         {f"t_{c}": typed_cols.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS},
-        keep=["_row_id", "_valid", *[f"raw_{c}" for c in ASSIGNMENT_COLUMNS]],
+        keep=["_valid", *[f"raw_{c}" for c in ASSIGNMENT_COLUMNS]],
     )
     t = {c: F.col(f"t_{c}") for c in ASSIGNMENT_COLUMNS}
     reason = (
@@ -306,21 +329,20 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
     )
     judged = typed.withColumn("reason", reason)
     key = [f"t_{c}" for c in ASSIGNMENT_COLUMNS]
-    survivors = (
+    raw_cols = [f"raw_{c}" for c in ASSIGNMENT_COLUMNS]
+    spellings = (
         judged.filter(F.col("reason").isNull())
-        .groupBy(*key)
-        .agg(F.min(F.struct(*[f"raw_{c}" for c in ASSIGNMENT_COLUMNS], "_row_id"))
-             .getField("_row_id").alias("_keep_id"))
-    )
-    passing = judged.filter(F.col("reason").isNull()).alias("p")
-    s = survivors.alias("s")
-    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"s.{k}")) for k in key]
-    duplicates = (
-        passing.join(s, cond, "inner")
-        .filter(F.col("p._row_id") != F.col("s._keep_id"))
-        .select(*[F.col(f"p.raw_{c}").alias(c) for c in ASSIGNMENT_COLUMNS],
-                F.lit("duplicate").alias("reason"))
+        .groupBy(*key, *raw_cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    spelling = F.struct(*raw_cols)
+    first = F.min(spelling).over(Window.partitionBy(*key))
+    surplus = spellings.withColumn(
+        "_copies", F.col("_n") - F.when(spelling.eqNullSafe(first), 1).otherwise(0)
+    ).filter(F.col("_copies") > 0).select(*raw_cols, "_copies")
+    duplicates = expand_counts(surplus, "_copies").select(
+        *[F.col(f"raw_{c}").alias(c) for c in ASSIGNMENT_COLUMNS],
+        F.lit("duplicate").alias("reason"))
     rejected = judged.filter(F.col("reason").isNotNull()).select(
         *[F.col(f"raw_{c}").alias(c) for c in ASSIGNMENT_COLUMNS], "reason")
     return rejected.unionByName(duplicates)
