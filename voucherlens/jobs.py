@@ -47,10 +47,12 @@ DEFAULT_AS_OF = "2021-01-01 00:00:00"
 
 
 def raw_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw assignment export with its stored schema."""
     return read_with_schema(spark, RAW_ASSIGNMENT_SCHEMA, table_path(data_dir, ASSIGNMENTS))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendation requests."""
     return read_with_schema(spark, REQUEST_SCHEMA, table_path(data_dir, REQUESTS))
 
 
@@ -66,46 +68,56 @@ def bands(spark: SparkSession, data_dir: str, scheme: str = "batch") -> BandSche
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export after the batch cleaning: distinct typed rows that pass every rule."""
     return cleaning.clean_assignments(raw_assignments(spark, data_dir))
 
 
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean export with its frequency and recency labels."""
     return segments.segment_assignments(clean(spark, data_dir), bands(spark, data_dir))
 
 
 # --- typing and cleaning ---------------------------------------------------
 
 def cast_assignment_columns(spark, data_dir):
+    """Type the raw columns; text that does not parse becomes null."""
     return cleaning.cast_assignment_columns(raw_assignments(spark, data_dir))
 
 
 def cast_total_orders(spark, data_dir):
+    """Cast only ``total_orders`` to int, leaving the other columns as they are."""
     return cleaning.cast_total_orders(raw_assignments(spark, data_dir))
 
 
 def filter_valid_orders(spark, data_dir):
+    """Raw rows whose order-count text is not null, '' or '0.0'."""
     return cleaning.filter_valid_orders(raw_assignments(spark, data_dir))
 
 
 def fill_missing_amounts(spark, data_dir):
+    """Set missing voucher amounts (null or NaN) to 0."""
     return cleaning.fill_missing_amounts(raw_assignments(spark, data_dir))
 
 
 def filter_not_future(spark, data_dir):
+    """Keep rows whose last order is not after the assignment (null drops)."""
     return cleaning.filter_not_future(cast_assignment_columns(spark, data_dir))
 
 
 def filter_order_chronology(spark, data_dir):
+    """Keep rows whose last order is not before the first order (null drops)."""
     return cleaning.filter_order_chronology(cast_assignment_columns(spark, data_dir))
 
 
 def dedup_assignments(spark, data_dir):
+    """Filled and typed rows, each distinct row once (nulls equal nulls)."""
     raw = raw_assignments(spark, data_dir)
     return cleaning.dedup_rows(
         cleaning.cast_assignment_columns(cleaning.fill_missing_amounts(raw)))
 
 
 def clean_assignments(spark, data_dir):
+    """The batch cleaning of the export."""
     return clean(spark, data_dir)
 
 
@@ -119,53 +131,65 @@ def quarantine_rejected_assignments(spark, data_dir, root=None):
 
 
 def cleaning_funnel(spark, data_dir):
+    """Rows left after each cleaning step, from one scan of the raw rows."""
     return cleaning.cleaning_funnel(raw_assignments(spark, data_dir))
 
 
 # --- segments and winners ---------------------------------------------------
 
 def calendar_days(spark, data_dir):
+    """Append ``days_since_last_order`` (UTC date difference, int)."""
     return segments.with_calendar_days(clean(spark, data_dir))
 
 
 def segment_frequency(spark, data_dir):
+    """Append ``frequency_segment`` from the order count."""
     return segments.segment_frequency(clean(spark, data_dir), bands(spark, data_dir))
 
 
 def segment_recency(spark, data_dir):
+    """Append ``recency_segment`` from calendar days since the last order."""
     return segments.segment_recency(clean(spark, data_dir), bands(spark, data_dir))
 
 
 def segment_assignments(spark, data_dir):
+    """The clean export with both segment labels."""
     return segmented(spark, data_dir)
 
 
 def voucher_usage_counts(spark, data_dir):
+    """Non-null amounts per (segment_name, country_code, variant, voucher_amount)."""
     return winners.voucher_usage_counts(segmented(spark, data_dir))
 
 
 def top_voucher_by_frequency(spark, data_dir):
+    """Most-used amount per country and frequency variant."""
     return winners.top_voucher_by_frequency(segmented(spark, data_dir))
 
 
 def top_voucher_by_recency(spark, data_dir):
+    """Most-used amount per country and recency variant."""
     return winners.top_voucher_by_recency(segmented(spark, data_dir))
 
 
 def top_vouchers_ranked(spark, data_dir):
+    """The three most-used amounts per segment, country and variant, with ranks."""
     return winners.top_vouchers_ranked(voucher_usage_counts(spark, data_dir))
 
 
 def winner_ties(spark, data_dir):
+    """Groups whose top count is shared by several amounts."""
     return winners.winner_ties(voucher_usage_counts(spark, data_dir))
 
 
 def winner_share(spark, data_dir):
+    """Winner per group with its uses, the group's total and its share."""
     return winners.winner_share(voucher_usage_counts(spark, data_dir))
 
 
 def lookup_voucher(spark, data_dir, segment_name="recency_segment", variant="180+",
                    country="brazil"):
+    """The winning amount for one segment name, variant and country (any case)."""
     return winners.lookup_voucher(
         winners.winners(segmented(spark, data_dir)), segment_name, variant, country)
 
@@ -178,161 +202,197 @@ def keyed_winners(spark, data_dir):
 
 
 def validate_requests(spark, data_dir):
+    """Requests with a validation ``status``: a failure reason or ``valid``."""
     return recommend.validate_requests(requests(spark, data_dir))
 
 
 def parse_timestamp_format(spark, data_dir):
+    """Both request time columns parsed in the two accepted request forms."""
     return requests(spark, data_dir).select(
         "customer_id", "last_order_ts", parse_request_time("last_order_ts").alias("last_order"),
         "first_order_ts", parse_request_time("first_order_ts").alias("first_order"))
 
 
 def request_frequency_variant(spark, data_dir):
+    """Frequency band of each request's order count."""
     return recommend.request_frequency_variant(requests(spark, data_dir), bands(spark, data_dir))
 
 
 def elapsed_days(spark, data_dir):
+    """Whole days from each request's last order to ``as_of``."""
     return recommend.elapsed_days_table(requests(spark, data_dir), DEFAULT_AS_OF)
 
 
 def request_recency_variant(spark, data_dir, scheme="batch"):
+    """Recency band of each request's elapsed days under the named scheme."""
     return recommend.request_recency_variant(
         requests(spark, data_dir), bands(spark, data_dir, scheme), DEFAULT_AS_OF)
 
 
 def scheme_mismatch_requests(spark, data_dir):
+    """Recency requests whose band differs between two schemes."""
     return recommend.scheme_mismatch_requests(
         requests(spark, data_dir), bands(spark, data_dir, "batch"),
         bands(spark, data_dir, "serving"), DEFAULT_AS_OF)
 
 
 def recommend_vouchers(spark, data_dir):
+    """Every request scored: its variant, the recommended amount and a status."""
     return recommend.recommend_vouchers(
         requests(spark, data_dir), keyed_winners(spark, data_dir), bands(spark, data_dir),
         DEFAULT_AS_OF)
 
 
 def recommend_both_segments(spark, data_dir):
+    """Score every request once as a frequency and once as a recency request."""
     return recommend.recommend_both_segments(
         requests(spark, data_dir), keyed_winners(spark, data_dir), bands(spark, data_dir),
         DEFAULT_AS_OF)
 
 
 def recommendation_status_summary(spark, data_dir):
+    """Requests and distinct customers per (segment_name, status)."""
     return recommend.recommendation_status_summary(recommend_vouchers(spark, data_dir))
 
 
 def recommendation_coverage_by_country(spark, data_dir):
+    """Per lower-cased country: requests, answered ones, and why the rest were not."""
     return recommend.recommendation_coverage_by_country(recommend_vouchers(spark, data_dir))
 
 
 def distinct_requests(spark, data_dir):
+    """Each distinct request row once, with how many times it occurred."""
     return recommend.distinct_requests(requests(spark, data_dir))
 
 
 # --- profiling of the raw export ---------------------------------------------
 
 def profile_shape(spark, data_dir):
+    """One row: the row count and the column count."""
     return profiling.profile_shape(raw_assignments(spark, data_dir))
 
 
 def profile_columns(spark, data_dir):
+    """Per column: its type name and how many values are neither null nor NaN."""
     return profiling.profile_columns(raw_assignments(spark, data_dir))
 
 
 def country_value_counts(spark, data_dir):
+    """Rows per non-null spelling, largest first (ties by spelling)."""
     return profiling.country_value_counts(raw_assignments(spark, data_dir))
 
 
 def blank_counts(spark, data_dir):
+    """Per column: values exactly '' (string columns only; 0 elsewhere)."""
     return profiling.blank_counts(raw_assignments(spark, data_dir))
 
 
 def missing_counts(spark, data_dir):
+    """Per column: values that are null, or NaN in float columns."""
     return profiling.missing_counts(raw_assignments(spark, data_dir))
 
 
 def integral_counts(spark, data_dir):
+    """Per column: values checked and how many are whole numbers ('' counts as 0)."""
     return profiling.integral_counts(raw_assignments(spark, data_dir))
 
 
 def duplicate_count(spark, data_dir):
+    """Surplus copies and rows involved in repeats, from one grouped count."""
     return profiling.duplicate_count(raw_assignments(spark, data_dir))
 
 
 def duplicate_rows(spark, data_dir):
+    """Every copy of every repeated row, with the size of its group."""
     return profiling.duplicate_rows(raw_assignments(spark, data_dir))
 
 
 def rule_violation_counts(spark, data_dir):
+    """Rows whose last order is after the assignment or before the first order."""
     return profiling.rule_violation_counts(raw_assignments(spark, data_dir))
 
 
 def preview_rows(spark, data_dir):
+    """The first five raw rows ordered by every column (nulls first, NaN last)."""
     return profiling.preview_rows(raw_assignments(spark, data_dir))
 
 
 def voucher_profile_report(spark, data_dir):
+    """All checks as (check_name, column_name, value) rows from one aggregate."""
     return profiling.voucher_profile_report(raw_assignments(spark, data_dir))
 
 
 def country_key(spark, data_dir):
+    """Each country spelling in the history or the requests, with its matching key."""
     return profiling.country_keys(raw_assignments(spark, data_dir), requests(spark, data_dir))
 
 
 def country_case_collisions(spark, data_dir):
+    """Keys shared by two or more stored spellings, with the spellings and rows."""
     return profiling.country_case_collisions(clean(spark, data_dir))
 
 
 # --- analyses of the history ------------------------------------------------
 
 def segment_matrix(spark, data_dir):
+    """Rows and summed amounts per (country, frequency variant, recency variant)."""
     return analytics.segment_matrix(segmented(spark, data_dir))
 
 
 def monthly_recency_winners(spark, data_dir):
+    """Winner per (UTC month of assignment, country, recency variant)."""
     return analytics.monthly_recency_winners(segmented(spark, data_dir))
 
 
 def winner_drift_by_year(spark, data_dir):
+    """Each group's winner next to the previous year's, where both years exist."""
     return analytics.winner_drift_by_year(segmented(spark, data_dir))
 
 
 def amount_distribution_by_country(spark, data_dir):
+    """Share of each amount within its country's clean rows."""
     return analytics.amount_distribution_by_country(clean(spark, data_dir))
 
 
 def recency_days_stats(spark, data_dir):
+    """Spread of calendar days since the last order per (country, recency variant)."""
     return analytics.recency_days_stats(segmented(spark, data_dir))
 
 
 def daily_assignment_counts(spark, data_dir):
+    """Raw and clean rows (and clean amounts) per UTC day and country."""
     return analytics.daily_assignment_counts(raw_assignments(spark, data_dir), clean(spark, data_dir))
 
 
 def first_order_cohorts(spark, data_dir):
+    """Rows, most-used amount and mean order count per (first-order year, frequency variant)."""
     return analytics.first_order_cohorts(segmented(spark, data_dir))
 
 
 def winner_backtest(spark, data_dir):
+    """How often winners learned before 2020-07-01 match the amounts given after it."""
     return analytics.winner_backtest(segmented(spark, data_dir))
 
 
 def unbanded_assignment_share(spark, data_dir):
+    """Per segment and country, how many clean rows no band holds, and their share."""
     return analytics.unbanded_assignment_share(segmented(spark, data_dir))
 
 
 def recommended_amount_mix(spark, data_dir):
+    """Answered requests per lower-cased country, segment and recommended amount,"""
     return analytics.recommended_amount_mix(recommend_vouchers(spark, data_dir))
 
 
 # --- exploration conversions --------------------------------------------------
 
 def to_int_default(spark, data_dir):
+    """Order counts and amounts as ints the way the exploration converted them."""
     return cleaning.to_int_default(raw_assignments(spark, data_dir))
 
 
 def parse_timestamp_auto(spark, data_dir):
+    """Both assignment time columns as timestamps; other columns unchanged."""
     return cleaning.parse_times_auto(raw_assignments(spark, data_dir))
 
 
@@ -346,6 +406,7 @@ def read_assignments_merged(spark, data_dir):
 
 
 def read_assignment_file(spark, data_dir):
+    """The export file read with its stored schema, nothing parsed or dropped."""
     return parquet_source.read_assignment_file(spark, table_path(data_dir, ASSIGNMENTS))
 
 
@@ -432,22 +493,27 @@ def late_delivery_winner_changes(spark, data_dir):
 # --- approximate statistics and learned segments ------------------------------
 
 def approx_recency_quantiles(spark, data_dir):
+    """Approximate p50, p90 and p99 of calendar days since the last order per country."""
     return approximate.approx_recency_quantiles(clean(spark, data_dir))
 
 
 def approx_distinct_customers(spark, data_dir):
+    """Requests and (approximately) distinct customers per lower-cased country."""
     return approximate.approx_distinct_customers(requests(spark, data_dir))
 
 
 def approx_top_amounts(spark, data_dir):
+    """Most-used amount, its uses and the group size per (segment, country, variant)."""
     return approximate.approx_top_amounts(segmented(spark, data_dir))
 
 
 def quantile_frequency_bands(spark, data_dir):
+    """Approximate quartile cut points of order counts per country."""
     return approximate.quantile_frequency_bands(clean(spark, data_dir))
 
 
 def sampled_usage_shares(spark, data_dir):
+    """Each amount's share per country estimated from a seeded row sample."""
     return approximate.sampled_usage_shares(clean(spark, data_dir), 0.01, seed=42)
 
 
