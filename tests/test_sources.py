@@ -86,6 +86,22 @@ def test_nanosecond_longs_become_microsecond_timestamps(spark, scratch):
     assert got.first()[0] == dt.datetime(2020, 1, 2, 3, 4, 5, 123456)
 
 
+def test_nanosecond_parquet_file_is_read_at_microseconds(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = local(scratch)
+    os.makedirs(folder)
+    table = pa.table({
+        "first_order_ts": pa.array([1_577_934_245_123_456_789, None],
+                                   type=pa.timestamp("ns", tz="UTC")),
+        "total_orders": ["1.0", "2.0"],
+    })
+    pq.write_table(table, os.path.join(folder, "nanos.parquet"))
+    got = read_assignment_file(spark, scratch).orderBy("total_orders").collect()
+    assert [r.first_order_ts for r in got] == [dt.datetime(2020, 1, 2, 3, 4, 5, 123456), None]
+
+
 def test_segment_job_rejects_unknown_names_and_writes_the_dataset(spark, scratch, sf0001):
     with pytest.raises(ValueError):
         processor_for("customer", "orders")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +57,18 @@ def read_assignment_file(spark: SparkSession, path: str) -> DataFrame:
     """Read one raw assignment file with its stored schema.
 
     ``first_order_ts`` is returned as a UTC timestamp at microsecond precision.
-    Files that store it as nanoseconds since the epoch (a 64-bit integer once
-    Spark's nanosecond-as-long option is on) are converted by dropping the
-    sub-microsecond digits.
+    Spark does not read nanosecond Parquet timestamps; when a file holds
+    them, the session's ``spark.sql.legacy.parquet.nanosAsLong`` option is
+    switched on (it must stay on while the scan runs) so they arrive as
+    nanoseconds since the epoch, and the sub-microsecond digits are dropped.
     """
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "NANOS" not in str(err):
+            raise
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        df = spark.read.parquet(path)
     if FIRST_ORDER in df.columns and isinstance(df.schema[FIRST_ORDER].dataType, T.LongType):
         df = df.withColumn(
             FIRST_ORDER,
