@@ -113,7 +113,7 @@ def sampled_usage_shares(clean: DataFrame, fraction: float = 0.01, seed: int = 4
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the exact parts.
+# Equivalent SQL (DuckDB, used by the tests) for the exact parts.
 # ---------------------------------------------------------------------------
 
 def _segmented_sql() -> str:

@@ -349,7 +349,7 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same results, used to test the operators.
+# Equivalent SQL (DuckDB, used by the tests) for the same results.
 # The raw table is registered as the view ``voucher_assignments``.
 # ---------------------------------------------------------------------------
 

@@ -215,7 +215,7 @@ def country_case_collisions(clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw view ``voucher_assignments``.
+# Equivalent SQL (DuckDB, used by the tests) over the raw view ``voucher_assignments``.
 # ---------------------------------------------------------------------------
 
 def _parse(c: str) -> str:

@@ -209,7 +209,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Requests are the view ``voucher_requests``.
+# Equivalent SQL (DuckDB, used by the tests).  Requests are the view ``voucher_requests``.
 # ---------------------------------------------------------------------------
 
 DUCKDB_REQUEST_TIME = (

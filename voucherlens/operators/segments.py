@@ -51,7 +51,7 @@ def segment_assignments(clean: DataFrame, bands: BandScheme = BATCH_BANDS) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): labels looked up in the ``segment_bands`` view by a
+# Equivalent SQL (DuckDB, used by the tests): labels looked up in the ``segment_bands`` view by a
 # correlated subquery, independent of the compiled CASE columns above.
 # ---------------------------------------------------------------------------
 

@@ -167,7 +167,7 @@ def lookup_voucher(winner_rows: DataFrame, segment_name: str, variant: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the segmented history, written with ROW_NUMBER
+# Equivalent SQL (DuckDB, used by the tests) over the segmented history, written with ROW_NUMBER
 # as a warehouse view would be.
 # ---------------------------------------------------------------------------
 

@@ -130,7 +130,7 @@ def publish_history_views(spark: SparkSession, path: str, schema: str = warehous
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the merged history equals the batch cleaning and
+# Equivalent SQL (DuckDB, used by the tests): the merged history equals the batch cleaning and
 # labelling over the union of both deliveries.
 # ---------------------------------------------------------------------------
 
