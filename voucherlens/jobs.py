@@ -461,6 +461,13 @@ def publish_winner_views(spark, data_dir):
     return refresh.published_winners(spark)
 
 
+def recommend_from_warehouse(spark, data_dir):
+    """Refresh the warehouse, then score every request against its published views."""
+    warehouse_refresh(spark, data_dir)
+    return refresh.recommend_from_views(spark, requests(spark, data_dir), bands(spark, data_dir),
+                                        DEFAULT_AS_OF)
+
+
 def incremental_assignment_merge(spark, data_dir):
     """History built from the export, with the late delivery merged in."""
     path = fresh_dir(spark, "history")

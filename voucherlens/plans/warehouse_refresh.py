@@ -42,3 +42,18 @@ def published_winners(spark: SparkSession, schema: str = warehouse.SCHEMA) -> Da
                     F.col(FREQUENCY).alias("variant"), "voucher_amount").unionByName(
         r.select(F.lit(RECENCY).alias("segment_name"), "country_code",
                  F.col(RECENCY).alias("variant"), "voucher_amount"))
+
+
+def recommend_from_views(spark: SparkSession, requests: DataFrame, bands,
+                         as_of: str, schema: str = warehouse.SCHEMA) -> DataFrame:
+    """Score requests against the published winner views.
+
+    This is the serving path: the views are read as they stand (they follow
+    the latest refresh), reduced to the smallest winner per lower-cased
+    country, segment and variant, and joined with the requests.
+    """
+    from voucherlens.operators.recommend import recommend_vouchers
+    from voucherlens.operators.winners import keyed_winners
+
+    return recommend_vouchers(requests, keyed_winners(published_winners(spark, schema)),
+                              bands, as_of)
