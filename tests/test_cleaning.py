@@ -101,3 +101,10 @@ def test_quarantine_of_a_hot_duplicate_group(spark):
     rejected = cleaning.quarantine_rejected(many)
     assert rejected.count() + cleaning.clean_assignments(many).count() == many.count()
     assert rejected.filter(F.col("reason") == "duplicate").count() == 1 + 9
+
+
+def test_expansion_of_one_hot_row_runs_in_several_tasks(spark):
+    df = spark.createDataFrame([("hot", 1000)], "k string, n long")
+    out = cleaning.expand_counts(df, "n", chunk=50).withColumn("_p", F.spark_partition_id())
+    assert out.count() == 1000
+    assert out.select("_p").distinct().count() > 1

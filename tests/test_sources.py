@@ -132,3 +132,14 @@ def test_command_line_segments_a_dataset(spark, scratch, sf0001):
 
     assert Counter(map(tuple, load_segmented_csv(spark, out).collect())) == \
         Counter(map(tuple, jobs.segmented(spark, sf0001).collect()))
+
+
+def test_handoff_files_are_bounded(spark, scratch):
+    from voucherlens.sources.csv import write_csv_version
+
+    df = spark.createDataFrame(ODD_ROWS * 5, SEGMENTED_SCHEMA).coalesce(1)
+    folder = write_csv_version(df, scratch, max_records_per_file=7)
+    files = [f for f in os.listdir(local(folder)) if f.endswith(".csv")]
+    assert len(files) == 5
+    assert Counter(map(tuple, read_csv(spark, folder, SEGMENTED_SCHEMA).collect())) == \
+        Counter(map(tuple, df.collect()))

@@ -278,16 +278,20 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
     """Each row repeated ``count_col`` times, the work spread over the cluster.
 
     A row standing for many copies is first split into chunks of at most
-    ``chunk`` copies; the chunks are hash-partitioned (deterministically) so
-    that a row repeated across a third of the data is expanded by many tasks
-    instead of one.
+    ``chunk`` copies; the chunks are hash-partitioned (deterministically) over
+    as many partitions as the cluster has cores, so that a row repeated across
+    a third of the data is expanded by many tasks instead of one.  The count
+    is explicit because the chunk rows are tiny: adaptive execution would
+    otherwise coalesce them into one partition by their byte size.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
     chunks = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk))))
     ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)))
-    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in cols], F.col("_chunk")))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in cols],
+                                                  F.col("_chunk")))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))) \
         .select(*[F.col(f"`{c}`") for c in cols])
 

@@ -50,15 +50,25 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     writer.csv(path)
 
 
-def write_csv_version(df: DataFrame, path: str, single_file: bool = False) -> str:
+#: Rows per hand-off file: multi-line CSV files are read whole by one task,
+#: so file size bounds the load's task size (about 150-250 MB of CSV).
+HANDOFF_ROWS_PER_FILE = 2_000_000
+
+
+def write_csv_version(df: DataFrame, path: str, single_file: bool = False,
+                      max_records_per_file: int | None = HANDOFF_ROWS_PER_FILE) -> str:
     """Write ``df`` as the new current CSV output of ``path``; returns its folder.
 
     Each write is a new committed attempt (see
     :mod:`voucherlens.sources.commits`), so a rerun replaces the output for
-    every reader without deleting the earlier files.
+    every reader without deleting the earlier files.  Unless ``single_file``
+    is asked for, no file holds more than ``max_records_per_file`` rows.
     """
     out = df.coalesce(1) if single_file else df
-    write_attempt(out, path, 0, fmt="csv", options=_COMMON)
+    options = dict(_COMMON)
+    if max_records_per_file and not single_file:
+        options["maxRecordsPerFile"] = str(max_records_per_file)
+    write_attempt(out, path, 0, fmt="csv", options=options)
     return latest_attempt_path(df.sparkSession, path)
 
 
