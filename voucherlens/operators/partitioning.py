@@ -1,0 +1,26 @@
+"""Spreading small inputs before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when ``df`` has fewer partitions than cores.
+
+    A small export stored as a single Parquet row group is read by one task,
+    which would then parse every row alone.  Such input is hash-partitioned on
+    a hash of its rows so that the per-row work runs on all cores.  Callers
+    apply it after selecting the columns they use, so column pruning is kept;
+    the hash is deterministic, so filters below it still reach the Parquet
+    reader and a retried task sends every row to the same place, and it
+    needs no sort (unlike round-robin).  Exact copies share a partition, which
+    only matters for these small inputs: a large input already splits into at
+    least as many tasks as there are cores and is returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from voucherlens.functions.country import country_key
 from voucherlens.functions.numbers import is_whole_number, text_to_double
 from voucherlens.functions.timestamps import parse_assignment_time
+from voucherlens.operators.partitioning import spread_small_input
 from voucherlens.schemas import AMOUNT, COUNTRY, FIRST_ORDER, LAST_ORDER, TIMESTAMP, TOTAL_ORDERS
 
 FLOAT_TYPES = ("double", "float")
@@ -149,7 +150,8 @@ def _parsed_times(df: DataFrame) -> dict[str, Column]:
 def rule_violation_counts(df: DataFrame) -> DataFrame:
     """Rows whose last order is after the assignment or before the first order."""
     t = _parsed_times(df)
-    return df.select(*[e.alias(k) for k, e in t.items()]).agg(
+    times = spread_small_input(df.select(TIMESTAMP, LAST_ORDER, FIRST_ORDER))
+    return times.select(*[e.alias(k) for k, e in t.items()]).agg(
         F.count_if(F.col("lo") > F.col("ts")).alias("last_after_assignment"),
         F.count_if(F.col("lo") < F.col("fo")).alias("last_before_first"),
         F.count_if(F.col("ts").isNull() | F.col("lo").isNull()).alias("unparseable_time"),
@@ -167,6 +169,7 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 def voucher_profile_report(df: DataFrame) -> DataFrame:
     """All checks as (check_name, column_name, value) rows from one aggregate."""
+    df = spread_small_input(df)
     cols = df.columns
     t = _parsed_times(df)
     aggs = [F.count(F.lit(1)).alias("rows"),
