@@ -148,13 +148,17 @@ def recommend_both_segments(requests: DataFrame, keyed: DataFrame,
         cols[f"_{prefix}_pre"] = status
         cols[f"{prefix}_variant"] = variant
     staged = requests.select("customer_id", COUNTRY, *[e.alias(k) for k, e in cols.items()])
+    # One join for both segments: per country key, a small map from
+    # 'segment:variant' to the winning amount (at most one entry per band).
+    by_country = keyed.groupBy(F.col("country_key").alias("_ck")).agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            F.concat_ws(":", "segment_name", "variant"), F.col(AMOUNT)))).alias("_winners"))
+    staged = staged.join(by_country, staged["_key"] == by_country["_ck"], "left")
     for seg, prefix in ((FREQUENCY, "frequency"), (RECENCY, "recency")):
-        w = keyed.filter(F.col("segment_name") == seg).select(
-            F.col("country_key").alias(f"_{prefix}_key"), F.col("variant").alias(f"_{prefix}_var"),
-            F.col(AMOUNT).alias(f"_{prefix}_amount"))
-        staged = staged.join(
-            w, (staged["_key"] == w[f"_{prefix}_key"])
-            & (staged[f"{prefix}_variant"] == w[f"_{prefix}_var"]), "left")
+        entry = F.concat_ws(":", F.lit(seg), F.col(f"{prefix}_variant"))
+        staged = staged.withColumn(
+            f"_{prefix}_amount",
+            F.when(F.col(f"{prefix}_variant").isNotNull(), F.element_at("_winners", entry)))
     out = ["customer_id", COUNTRY]
     for prefix in ("frequency", "recency"):
         final = F.coalesce(F.col(f"_{prefix}_pre"),
