@@ -159,7 +159,7 @@ def _members(sketches: DataFrame) -> DataFrame:
     listed once.  Groups above the block size are cut into parts by a hash of
     the document, and each document goes to every pair of parts with its own.
     """
-    buckets = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")).repartition("bucket")
     centers = buckets.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("other"))
     centers = centers.where("center < other").select("bucket", "center")
     members = stored(buckets.join(centers, "bucket").select("center", "doc_id", "n_shingles").distinct(), "met")
