@@ -134,7 +134,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     filled = sketches.where("doc_id is not null and n_shingles > 0")
     copies = stored(_copies(filled), "copies")
     members = stored(_members(filled.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")), "members")
-    blocks = members.join(documents, "doc_id").groupBy("center", "block_i", "block_j")
+    # Nothing bounds the number of members, so they are never broadcast, whatever their stored size.
+    blocks = members.hint("merge").join(documents, "doc_id").groupBy("center", "block_i", "block_j")
     links = blocks.applyInArrow(_block_links, "a long, b long")
     groups = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
