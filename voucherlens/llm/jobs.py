@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherlens.llm import decontamination, mixing, near_duplicates, personal_data, quality, toxicity
+from voucherlens.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +75,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every benchmark item that a document contains."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like the corpus's English part rather than all of it."""
+    return language_model.cross_entropy_difference(_table(spark, data_dir, "documents"), F.col("lang") == "en")
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages met before, and a digest of the rest."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and tokens of each document."""
+    return token_counts.token_counts(_table(spark, data_dir, "documents"), token_counts.read_vocabulary())
