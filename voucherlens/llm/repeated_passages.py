@@ -110,15 +110,21 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     nothing elsewhere.  An empty table gives an empty result.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    anchors = documents.where("doc_id is not null").mapInArrow(_anchor_rows, "doc_id long, anchor long")
-    anchors = anchors.repartition("anchor")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    known = documents.where("doc_id is not null")
+    # Anchors, windows and texts are shuffled once each, though used twice: both uses read all
+    # columns and carry the same filters, or Spark would not see that they are the same.
+    anchors = known.mapInArrow(_anchor_rows, "doc_id long, anchor long")
+    anchors = anchors.where("doc_id is not null and anchor is not null").repartition("anchor")
+    repeated = anchors.groupBy("anchor").agg(F.count("doc_id").alias("n")).where("n > 1").select("anchor")
     listed = anchors.join(repeated.hint("merge"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = documents.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "anchors")
-    windows = windows.mapInArrow(_window_rows, "passage long, doc_id long, start int").repartition("passage")
+    windows = known.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "anchors")
+    windows = windows.mapInArrow(_window_rows, "passage long, doc_id long, start int")
+    windows = windows.where("passage is not null and doc_id is not null").repartition("passage")
     place = F.struct("doc_id", "start")
     first = windows.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     again = windows.join(first.select("passage", "first").hint("merge"), "passage").where(place > F.col("first"))
     starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    return documents.join(starts.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
-        _kept_rows, "doc_id long, text string, n_words long, n_removed long")
+    marked = known.join(starts.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts")
+    unknown = documents.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    result = "doc_id long, text string, n_words long, n_removed long"
+    return marked.mapInArrow(_kept_rows, result).union(unknown.mapInArrow(_kept_rows, result))
