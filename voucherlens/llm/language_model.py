@@ -73,9 +73,10 @@ def _prepared(documents: DataFrame, target: Column) -> DataFrame:
 def count_bigrams(documents: DataFrame, target: Column) -> BigramCounts:
     """Count both models over all documents; ``target`` says which are of the domain."""
     counted = _prepared(documents, target).mapInArrow(_count, "class int, target long, background long")
-    summed = counted.groupBy("class").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
+    summed = counted.groupBy("class").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
     counts = BigramCounts(*(np.zeros(WORD_CLASSES + PAIR_CLASSES) for _ in range(2)))
-    counts.target[summed["class"]], counts.background[summed["class"]] = summed["target"], summed["background"]
+    at = summed["class"].to_numpy()
+    counts.target[at], counts.background[at] = summed["target"].to_numpy(), summed["background"].to_numpy()
     return counts
 
 

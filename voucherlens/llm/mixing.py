@@ -105,7 +105,8 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     empty mix, and reruns give the same one.
     """
     own = ["mix_size", "mix_source_size", "mix_target", "mix_shard", "mix_order"]
-    documents = documents.drop(*own).withColumn("mix_size", word_count())
+    names = F.struct(*[c for c in documents.columns if c not in own]).alias("document")
+    documents = documents.select("doc_id", "source", word_count().alias("mix_size"), names)
     place = _random(F.col("doc_id"), F.col("mix_size"))
     sized = stored(documents.select("source", place.alias("place"), F.col("mix_size").alias("size")), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
@@ -122,7 +123,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     mixed = mixed.join(slots.withColumnRenamed("block", "slot"), (F.col("block") == F.col("slot"))
                        & F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("place") <= F.col("until")))
     order = _random(F.col("doc_id"), F.col("copy"), F.col("mix_shard"))
-    return mixed.select(*documents.columns, "mix_source_size", "mix_target", "mix_shard", order.alias("mix_order"))
+    return mixed.select("document.*", "mix_size", "mix_source_size", "mix_target", "mix_shard", order.alias("mix_order"))
 
 
 def _block_uses(sized: DataFrame, targets: DataFrame) -> DataFrame:

@@ -140,7 +140,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """
     names = [c for c in documents.columns if c != "spans"]
     # Rows are told apart by their content, as ids may repeat or be null.
-    found = with_formats(documents.select(*names)).withColumn("row", F.struct("doc_id", F.xxhash64("_text")))
+    documents = documents.select("doc_id", "text", F.struct(*names).alias("document"))
+    found = with_formats(documents).withColumn("row", F.struct("doc_id", F.xxhash64("_text")))
     labelled = stored(_labelled(found), "labelled")
     extra = labelled.where("not known").join(trusted_patterns(labelled), "pattern")
     extra = extra.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("_id"))
@@ -148,7 +149,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     listed = [F.transform(F.coalesce(f"_{kind}", F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")),
                           lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value")))
               for kind in (*FORMATS, BY_CONTEXT)]
-    return joined.select(*[joined[c] for c in names], F.concat(*listed).alias("spans"))
+    return joined.select("document.*", F.concat(*listed).alias("spans"))
 
 
 def redacted(found: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``passage, doc_id, start``: the windows of every document whose anchor is listed with it."""
+    """``passage, doc_id, start``: a document's windows whose anchor is listed with it, each where it first stands."""
     for batch in batches:
         listed = batch.column(2)
         bounds, values = listed.offsets.to_numpy(), listed.values.to_numpy()
@@ -68,7 +68,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.searchsorted(rows, np.arange(len(part.offsets)))
             for row in range(len(part.offsets) - 1):
                 begin, end, own = ends[row], ends[row + 1], part.first_row + row
-                keep[begin:end] = np.isin(anchors[begin:end], values[bounds[own] : bounds[own + 1]])
+                shared = begin + np.flatnonzero(np.isin(anchors[begin:end], values[bounds[own] : bounds[own + 1]]))
+                keep[shared[np.unique(windows[places[shared]], return_index=True)[1]]] = True
             places, rows = places[keep], rows[keep]
             for begin in range(0, len(places), _ROWS):
                 at, row = places[begin : begin + _ROWS], rows[begin : begin + _ROWS]
@@ -78,22 +79,28 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the words of the listed windows, and of those that repeat an earlier one of the same text."""
     for batch in batches:
-        for begin in range(0, len(batch), 256):
-            part = batch.slice(begin, 256)
-            texts, counts, removed = [], [], []
-            for text, starts in zip(part.column(1), part.column(2), strict=True):
+        for part in word_hashes(batch.column(1)):
+            windows = window_hashes(part.words, WINDOW_WORDS)
+            rows = batch.slice(part.first_row, len(part.offsets) - 1)
+            texts, removed = [], []
+            for row, (text, listed) in enumerate(zip(rows.column(1), rows.column(2), strict=True)):
+                begin, end = part.offsets[row], part.offsets[row + 1]
+                again = np.ones(max(end - begin - WINDOW_WORDS + 1, 0), bool)
+                again[np.unique(windows[begin : begin + len(again)], return_index=True)[1]] = False
+                if listed.is_valid:
+                    again[listed.values.to_numpy()] = True
                 words = (text.as_py() or "").encode().split()
-                counts.append(len(words))
-                if starts.is_valid:
+                if again.any():
+                    places = np.flatnonzero(again)
                     change = np.zeros(len(words) + 1, np.int64)
-                    places = starts.values.to_numpy()
-                    np.add.at(change, places, 1)
-                    np.add.at(change, places + WINDOW_WORDS, -1)
+                    change[places] += 1
+                    change[places + WINDOW_WORDS] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                removed.append(counts[-1] - len(words))
+                removed.append(end - begin - len(words))
                 texts.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.string()), pa.array(np.diff(part.offsets)),
                                               pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
