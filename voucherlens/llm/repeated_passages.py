@@ -48,12 +48,15 @@ def _anchors(part: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, anchor``: the anchors of every document, each place once."""
+    """``doc_id, anchor``: the anchors of every document, twice if they stand in several places of it."""
     for batch in batches:
         for part in word_hashes(batch.column(1)):
             _, rows, anchors, new = _anchors(part)
-            ids = batch.column(0).take(pa.array(rows[new] + part.first_row))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(anchors[new])], ["doc_id", "anchor"])
+            bits = 64 - int(_PLACE_BITS)
+            own, places = np.unique(rows[new] << bits | anchors[new], return_counts=True)
+            own = np.repeat(own, np.minimum(places, 2))
+            ids = batch.column(0).take(pa.array((own >> bits) + part.first_row))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(own & ((1 << bits) - 1))], ["doc_id", "anchor"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,7 @@ class WordCounts(dict):
                 total = scores[end + 1 - size] + score
                 if best is None or total > best or total == best and size > length:
                     best, length = total, size
-            count = counts[end + 1 - length] + 1
+            count = counts[end + 1 - length] + 1 if length else 0
             if not any(size == 1 for size, _ in pieces):
                 total = scores[end] + self.unknown
                 if best is None or total > best:
