@@ -53,7 +53,7 @@ EDGE_REQUESTS = [
     ("Peru", "2020-05-01 00:00:00", 3, "monetary", None, None, "invalid_segment"),
     ("Peru", "junk", 3, "recency_segment", None, None, "invalid_timestamp"),
     ("Peru", "junk", 3, "frequency_segment", "0-4", 2640, "ok"),
-    (None, "2020-05-01 00:00:00", 3, "frequency_segment", None, None, "invalid_payload"),
+    (None, "2020-05-01 00:00:00", 3, "frequency_segment", "0-4", None, "invalid_payload"),
 ]
 
 

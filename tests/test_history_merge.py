@@ -1,7 +1,7 @@
 from collections import Counter
 
 from voucherlens import jobs
-from voucherlens.plans import history_merge
+from voucherlens.plans import history_merge, warehouse_refresh
 from voucherlens.plans.segment_history import process_vouchers
 
 
@@ -41,3 +41,27 @@ def test_delivery_order_does_not_matter(spark, scratch, sf0001):
     history_merge.merge_delivery(spark, late, f"{scratch}/b", batch=1)
     assert rows(history_merge.history_rows(spark, f"{scratch}/a")) == \
         rows(history_merge.history_rows(spark, f"{scratch}/b"))
+
+
+def test_views_ignore_replaced_attempts_and_follow_a_later_refresh(spark, scratch, sf0001):
+    scheme = jobs.bands(spark, sf0001)
+    raw = jobs.raw_assignments(spark, sf0001)
+    late = spark.read.parquet(f"{sf0001}/voucher_assignments_late.parquet")
+    history_merge.merge_delivery(spark, raw, f"{scratch}/history", scheme, batch=0)
+    history_merge.merge_delivery(spark, late, f"{scratch}/history", scheme, batch=1)
+    history_merge.publish_history_views(spark, f"{scratch}/history", root=f"{scratch}/warehouse")
+    winners_now = lambda: sorted(map(str, warehouse_refresh.published_winners(spark).collect()))
+    once = winners_now()
+    for _ in range(3):
+        history_merge.merge_delivery(spark, late, f"{scratch}/history", scheme, batch=1)
+    assert winners_now() == once
+    few = jobs.segmented(spark, sf0001).where("country_code = 'Brazil'")
+    warehouse_refresh.refresh_segmented_table(spark, few, f"{scratch}/warehouse")
+    assert {r.country_code for r in warehouse_refresh.published_winners(spark).collect()} == {"Brazil"}
+
+
+def test_files_follow_the_months(spark, scratch, sf0001):
+    history_merge.merge_delivery(spark, jobs.raw_assignments(spark, sf0001), scratch, batch=0)
+    history = history_merge.read_history(spark, scratch)
+    files = spark.read.option("basePath", scratch).parquet(scratch).selectExpr("input_file_name() AS file").distinct().count()
+    assert files == history.select("month").distinct().count()

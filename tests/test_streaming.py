@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from voucherlens import jobs
@@ -90,3 +91,27 @@ def test_closed_days_are_emitted_once_and_match(spark, scratch, sf0001):
     assert len(keys) == len(set(keys))
     assert all(current[(r.day, r.country_code)] == r.raw_rows for r in final)
     assert len(final) < len(current)  # the last days are still open
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, sf0001, tmp_path_factory):
+    """The same tables, each stored as a folder of part files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("voucher_assignments", "voucher_assignments_late", "voucher_requests", "segment_bands"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("name", ["stream_segment_assignments", "stream_usage_counts", "stream_winner_updates",
+                                  "stream_recommend_requests", "stream_daily_country_counts", "stream_late_delivery_merge"])
+def test_tables_stored_as_folders_stream_alike(spark, sf0001, foldered, name):
+    query = getattr(jobs, name)
+    assert rows(query(spark, foldered)) == rows(query(spark, sf0001)) != []
+
+
+def test_rows_far_behind_still_reach_the_current_counts(spark, scratch):
+    row = "'{}' AS timestamp, 'Peru' AS country_code, '' AS last_order_ts, timestamp'2018-01-01' AS first_order_ts, '1' AS total_orders, 1D AS voucher_amount"
+    for day in ("2020-06-01", "2020-01-01"):
+        spark.sql("SELECT " + row.format(f"{day} 10:00:00")).write.mode("append").parquet(f"{scratch}/in")
+        daily.run_daily_counts(spark, f"{scratch}/in", f"{scratch}/daily", f"{scratch}/ck")
+    assert [str(r.day) for r in daily.read_daily_counts(spark, f"{scratch}/daily").orderBy("day").collect()] == ["2020-01-01", "2020-06-01"]

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from voucherlens.schemas import FREQUENCY, RECENCY
 
-#: Refuse to compile more bands than this; a band table is configuration.
-MAX_BANDS = 1_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -112,11 +109,8 @@ def scheme_from_table(bands: DataFrame, scheme: str) -> BandScheme:
         bands.filter(F.col("scheme") == scheme)
         .select("segment_name", "variant", "position", "lower_bound", "upper_bound")
         .dropDuplicates()
-        .limit(MAX_BANDS + 1)
         .collect()
     )
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"band table holds more than {MAX_BANDS} rows for scheme {scheme!r}")
     if not rows:
         raise ValueError(f"band table has no rows for scheme {scheme!r}")
     segments: dict[str, list[Band]] = {}

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
+from voucherlens.functions.days import utc_timestamp_literal
 from voucherlens.functions.timestamps import parse_request_time
 from voucherlens.plans import history_merge, segment_history
 from voucherlens.plans import warehouse_refresh as refresh
 from voucherlens.operators import (
     analytics,
     approximate,
+    band_review,
     cleaning,
+    deliveries,
     models,
     profiling,
     recommend,
@@ -34,7 +37,7 @@ from voucherlens.schemas import (
 )
 from voucherlens.sources import parquet as parquet_source
 from voucherlens.sources.csv import read_csv, write_csv, write_csv_version
-from voucherlens.sources.parquet import read_with_schema, table_path
+from voucherlens.sources.parquet import read_with_schema, stream_path, table_path
 from voucherlens.sources.storage import fresh_dir
 
 ASSIGNMENTS = "voucher_assignments"
@@ -56,15 +59,9 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, REQUEST_SCHEMA, table_path(data_dir, REQUESTS))
 
 
-_SCHEMES: dict[tuple[str, str, str], BandScheme] = {}
-
-
 def bands(spark: SparkSession, data_dir: str, scheme: str = "batch") -> BandScheme:
-    """The band scheme stored in ``segment_bands``, read once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir, scheme)
-    if key not in _SCHEMES:
-        _SCHEMES[key] = scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
-    return _SCHEMES[key]
+    """The band scheme stored in ``segment_bands`` now."""
+    return scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +194,15 @@ def lookup_voucher(spark, data_dir, segment_name="recency_segment", variant="180
 # --- recommendation ---------------------------------------------------------
 
 def keyed_winners(spark, data_dir):
-    """Smallest winner per lower-cased country, segment name and variant."""
-    return winners.keyed_winners(winners.winners(segmented(spark, data_dir)))
+    """Smallest winner per lower-cased country, segment name and variant.
+
+    The winners are written out first: joins with them are then planned from
+    their real size, so that the requests need no shuffle while winners are few.
+    """
+    path = fresh_dir(spark, "keyed-winners")
+    keyed = winners.keyed_winners(winners.winners(segmented(spark, data_dir)))
+    keyed.write.parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path)
 
 
 def validate_requests(spark, data_dir):
@@ -384,6 +388,29 @@ def recommended_amount_mix(spark, data_dir):
     return analytics.recommended_amount_mix(recommend_vouchers(spark, data_dir))
 
 
+def band_edge_proposals(spark, data_dir):
+    """Current band edges beside ones that spread the clean history evenly."""
+    path = fresh_dir(spark, "band-values")
+    band_review.value_counts(clean(spark, data_dir)).write.parquet(path)
+    return band_review.band_edge_proposals(spark.read.parquet(path), bands(spark, data_dir))
+
+
+def serving_scheme_impact(spark, data_dir):
+    """Changed answers to recency requests if history and requests used the serving bands."""
+    serving = bands(spark, data_dir, "serving")
+    relabelled = segments.segment_assignments(clean(spark, data_dir), serving)
+    return band_review.serving_scheme_impact(
+        requests(spark, data_dir), keyed_winners(spark, data_dir),
+        winners.keyed_winners(winners.winners(relabelled)), bands(spark, data_dir), serving,
+        utc_timestamp_literal(DEFAULT_AS_OF))
+
+
+def delivery_reconciliation(spark, data_dir):
+    """Rows of each late delivery batch: rejected, already known or newly added."""
+    late = spark.read.parquet(table_path(data_dir, LATE))
+    return deliveries.delivery_reconciliation(late, clean(spark, data_dir))
+
+
 # --- exploration conversions --------------------------------------------------
 
 def to_int_default(spark, data_dir):
@@ -549,8 +576,8 @@ def stream_segment_assignments(spark, data_dir):
 
     root, checkpoint = _stream_dirs(spark, "stream-history")
     store = streamed.HistoryStore(root)
-    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
-                                file_glob=f"{ASSIGNMENTS}.parquet")
+    streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
+                                bands(spark, data_dir))
     return history_merge.history_rows(spark, store.history)
 
 
@@ -560,8 +587,8 @@ def stream_usage_counts(spark, data_dir):
 
     root, checkpoint = _stream_dirs(spark, "stream-counts")
     store = streamed.HistoryStore(root)
-    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
-                                file_glob=f"{ASSIGNMENTS}.parquet", derived=True)
+    streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
+                                bands(spark, data_dir), derived=True)
     return streamed.read_counts(spark, store)
 
 
@@ -571,8 +598,8 @@ def stream_winner_updates(spark, data_dir):
 
     root, checkpoint = _stream_dirs(spark, "stream-winners")
     store = streamed.HistoryStore(root)
-    streamed.run_history_stream(spark, data_dir, store, checkpoint, bands(spark, data_dir),
-                                file_glob=f"{ASSIGNMENTS}.parquet", derived=True)
+    streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
+                                bands(spark, data_dir), derived=True)
     return streamed.read_winners(spark, store)
 
 
@@ -582,9 +609,8 @@ def stream_recommend_requests(spark, data_dir):
 
     root, checkpoint = _stream_dirs(spark, "stream-requests")
     streamed.save_keyed_winners(keyed_winners(spark, data_dir), f"{root}/winners")
-    streamed.run_request_stream(spark, data_dir, f"{root}/winners", f"{root}/scored", checkpoint,
-                                bands(spark, data_dir), DEFAULT_AS_OF,
-                                file_glob=f"{REQUESTS}.parquet")
+    streamed.run_request_stream(spark, stream_path(data_dir, REQUESTS), f"{root}/winners",
+                                f"{root}/scored", checkpoint, bands(spark, data_dir), DEFAULT_AS_OF)
     return spark.read.parquet(f"{root}/scored")
 
 
@@ -593,8 +619,7 @@ def stream_daily_country_counts(spark, data_dir):
     from voucherlens.streaming import daily
 
     root, checkpoint = _stream_dirs(spark, "stream-daily")
-    daily.run_daily_counts(spark, data_dir, f"{root}/counts", checkpoint,
-                           file_glob=f"{ASSIGNMENTS}.parquet",
+    daily.run_daily_counts(spark, stream_path(data_dir, ASSIGNMENTS), f"{root}/counts", checkpoint,
                            final_output=f"{root}/final_days")
     return daily.read_daily_counts(spark, f"{root}/counts")
 
@@ -608,6 +633,5 @@ def stream_late_delivery_merge(spark, data_dir):
     scheme = bands(spark, data_dir)
     history_merge.merge_delivery(spark, raw_assignments(spark, data_dir), store.history, scheme,
                                  batch=0)
-    streamed.run_late_delivery_stream(spark, data_dir, store, checkpoint, scheme,
-                                      file_glob=f"{LATE}.parquet")
+    streamed.run_late_delivery_stream(spark, stream_path(data_dir, LATE), store, checkpoint, scheme)
     return history_merge.history_rows(spark, store.history)

@@ -3,8 +3,7 @@
 Quantiles use Spark's ``percentile_approx`` sketch, whose rank error is at
 most ``rows / accuracy``; with the default accuracy of 10,000 that is 0.01% of
 a group, well inside a 1% tolerance, at a few kilobytes of state per group.
-Distinct counts use HyperLogLog++ and switch to an exact count for groups
-whose estimate is small, where a sketch's absolute error matters most.
+Distinct counts use theta sketches, which are exact for groups that fit them.
 Sampling is a hash of the row with a seed, so it is reproducible whatever the
 partitioning and order of the rows.
 """
@@ -21,8 +20,6 @@ from voucherlens.operators.winners import GROUP, segment_pairs
 from voucherlens.schemas import AMOUNT, COUNTRY, TOTAL_ORDERS
 
 DEFAULT_ACCURACY = 10_000
-#: Groups whose distinct-count estimate is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 1_000
 #: Sampling resolution: a row is kept when its hash falls below rate * this.
 _SAMPLE_BUCKETS = 1_000_000
 
@@ -51,29 +48,15 @@ def quantile_frequency_bands(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY)
     )
 
 
-def approx_distinct_customers(requests: DataFrame, rsd: float = 0.01,
-                              exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+def approx_distinct_customers(requests: DataFrame, log_entries: int = 14) -> DataFrame:
     """Requests and (approximately) distinct customers per lower-cased country.
 
-    The sketch pass counts every group; groups estimated below ``exact_below``
-    are then counted exactly from their own rows only (a semi-join on the few
-    small keys), so small groups are exact and large ones cost one sketch.
+    One theta sketch per group: it keeps up to ``2 ** log_entries`` hashes, so
+    smaller groups are counted exactly and larger ones within about 1%.
     """
-    keyed = requests.select(country_key(COUNTRY).alias("country_key"), "customer_id")
-    sketch = keyed.groupBy("country_key").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = sketch.filter(F.col("estimate") < exact_below).select(
-        F.col("country_key").alias("_k"))
-    exact = (
-        keyed.join(small, keyed["country_key"].eqNullSafe(small["_k"]), "left_semi")
-        .distinct()
-        .groupBy("country_key").agg(F.count(F.lit(1)).alias("_exact"))
-        .withColumnRenamed("country_key", "_ek")
-    )
-    joined = sketch.join(exact, sketch["country_key"].eqNullSafe(exact["_ek"]), "left")
-    return joined.select("country_key", "requests",
-                         F.coalesce(F.col("_exact"), F.col("estimate")).alias("customers"))
+    customers = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries))
+    return requests.groupBy(country_key(COUNTRY).alias("country_key")).agg(
+        F.count(F.lit(1)).alias("requests"), customers.alias("customers"))
 
 
 def approx_top_amounts(segmented: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from pyspark.sql.window import Window
 
 from voucherlens.functions.numbers import double_to_int, text_to_int, to_int
 from voucherlens.functions.timestamps import parse_assignment_time, parse_auto
-from voucherlens.operators.partitioning import spread_small_input
 from voucherlens.schemas import (
     AMOUNT,
     ASSIGNMENT_COLUMNS,
@@ -105,7 +104,6 @@ def cast_assignment_columns(df: DataFrame) -> DataFrame:
     truncation toward zero.  Rows are neither added nor dropped; columns
     beyond the six assignment columns pass through unchanged.
     """
-    df = spread_small_input(df)
     typed = typed_assignment_columns(df)
     keep = [c for c in df.columns if c not in typed]
     extra = [c for c in df.columns if c not in ASSIGNMENT_COLUMNS]
@@ -182,7 +180,7 @@ def clean_lenient(raw: DataFrame, drop_future: bool = False) -> DataFrame:
     keeps only rows whose last order is not after the assignment.
     """
     orders = F.col(TOTAL_ORDERS)
-    typed = spread_small_input(raw.select(*ASSIGNMENT_COLUMNS)).select(
+    typed = raw.select(*ASSIGNMENT_COLUMNS).select(
         parse_assignment_time(TIMESTAMP).alias(TIMESTAMP),
         F.col(COUNTRY),
         parse_assignment_time(LAST_ORDER).alias(LAST_ORDER),
@@ -205,7 +203,7 @@ def to_int_default(raw: DataFrame) -> DataFrame:
     """
     orders = F.col(TOTAL_ORDERS)
     amount = F.col(AMOUNT)
-    return spread_small_input(raw).withColumns({
+    return raw.withColumns({
         TOTAL_ORDERS: F.when(orders.isNull() | (orders == ""), F.lit(0))
         .otherwise(text_to_int(orders)),
         AMOUNT: F.when(amount.isNull() | F.isnan(amount), F.lit(0))
@@ -215,7 +213,7 @@ def to_int_default(raw: DataFrame) -> DataFrame:
 
 def parse_times_auto(raw: DataFrame) -> DataFrame:
     """Both assignment time columns as timestamps; other columns unchanged."""
-    return spread_small_input(raw).withColumns(
+    return raw.withColumns(
         {TIMESTAMP: parse_auto(TIMESTAMP), LAST_ORDER: parse_auto(LAST_ORDER)})
 
 
@@ -241,7 +239,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     deduplicated count is a distinct count of the surviving typed rows in the
     same aggregate, so the whole funnel is one job.
     """
-    raw = spread_small_input(raw.select(*ASSIGNMENT_COLUMNS))
+    raw = raw.select(*ASSIGNMENT_COLUMNS)
     valid = valid_orders_condition()
     typed = {**typed_assignment_columns(fill_missing_amounts(raw))}
     staged = fill_missing_amounts(raw).select(
@@ -314,7 +312,7 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
     surplus copies are expanded back with :func:`expand_counts`.  Nothing
     depends on row order, so a retried task gives the same answer.
     """
-    raw = spread_small_input(raw.select(*ASSIGNMENT_COLUMNS))
+    raw = raw.select(*ASSIGNMENT_COLUMNS)
     typed_cols = typed_assignment_columns(fill_missing_amounts(raw))
     rows = fill_missing_amounts(raw.select(
         *ASSIGNMENT_COLUMNS,

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from voucherlens.functions.country import country_key
 from voucherlens.functions.numbers import is_whole_number, text_to_double
 from voucherlens.functions.timestamps import parse_assignment_time
-from voucherlens.operators.partitioning import spread_small_input
 from voucherlens.schemas import AMOUNT, COUNTRY, FIRST_ORDER, LAST_ORDER, TIMESTAMP, TOTAL_ORDERS
 
 FLOAT_TYPES = ("double", "float")
@@ -80,6 +79,7 @@ def _integral_parts(df: DataFrame, column: str) -> tuple[Column, Column]:
     c = F.col(column)
     if dict(df.dtypes)[column] == "string":
         value = F.when(c == "", F.lit(0.0)).otherwise(text_to_double(c))
+        # Text is a value whatever it says, 'NaN' included; only a number can be NaN.
         return c.isNotNull(), F.coalesce(is_whole_number(value), F.lit(False))
     checked = c.isNotNull() & ~F.isnan(c)
     return checked, checked & is_whole_number(c.cast("double"))
@@ -125,18 +125,12 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every copy of every repeated row, with the size of its group.
 
-    Repeated groups come from a grouped count (combined on the map side) and
-    are joined back to the rows on all columns with null-safe equality.  A
-    group holding a large share of the rows is one hot join key, which adaptive
-    execution splits across tasks.
+    Copies are equal, so the grouped count holds all there is to know of them
+    and is written out again as often as it says.
     """
     groups = duplicate_groups(df).filter(F.col("copies") > 1)
-    g = groups.select(*[F.col(f"`{c}`").alias(f"_g_{c}") for c in df.columns], "copies")
-    cond = None
-    for c in df.columns:
-        e = df[c].eqNullSafe(g[f"_g_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(g, cond, "inner").select(*df.columns, "copies")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return groups.select(*[F.col(f"`{c}`") for c in df.columns], "copies", copy.alias("_copy")).drop("_copy")
 
 
 def _parsed_times(df: DataFrame) -> dict[str, Column]:
@@ -150,7 +144,7 @@ def _parsed_times(df: DataFrame) -> dict[str, Column]:
 def rule_violation_counts(df: DataFrame) -> DataFrame:
     """Rows whose last order is after the assignment or before the first order."""
     t = _parsed_times(df)
-    times = spread_small_input(df.select(TIMESTAMP, LAST_ORDER, FIRST_ORDER))
+    times = df.select(TIMESTAMP, LAST_ORDER, FIRST_ORDER)
     return times.select(*[e.alias(k) for k, e in t.items()]).agg(
         F.count_if(F.col("lo") > F.col("ts")).alias("last_after_assignment"),
         F.count_if(F.col("lo") < F.col("fo")).alias("last_before_first"),
@@ -169,7 +163,6 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 def voucher_profile_report(df: DataFrame) -> DataFrame:
     """All checks as (check_name, column_name, value) rows from one aggregate."""
-    df = spread_small_input(df)
     cols = df.columns
     t = _parsed_times(df)
     aggs = [F.count(F.lit(1)).alias("rows"),

@@ -91,7 +91,11 @@ def request_recency_variant(requests: DataFrame, bands: BandScheme = BATCH_BANDS
 
 
 def _classify(segment: Column, bands: BandScheme, as_of: Column, required: list[str]):
-    """(status before the winner lookup, variant) for a request row."""
+    """(status before the winner lookup, variant) for a request row.
+
+    The variant is given whenever a band holds the value, also for requests
+    that are rejected for another reason.
+    """
     last = parse_request_time(LAST_ORDER)
     days = elapsed_days(last, as_of)
     variant = (
@@ -103,7 +107,7 @@ def _classify(segment: Column, bands: BandScheme, as_of: Column, required: list[
         F.when((segment == RECENCY) & last.isNull(), "invalid_timestamp")
         .when(variant.isNull(), "out_of_range"),
     )
-    return status, F.when(status.isNull(), variant)
+    return status, variant
 
 
 def recommend_vouchers(requests: DataFrame, keyed: DataFrame, bands: BandScheme = BATCH_BANDS,
@@ -299,7 +303,7 @@ c AS (
   FROM r
 ),
 s AS (
-  SELECT c.*, CASE WHEN pre IS NULL THEN v END AS variant,
+  SELECT c.*, v AS variant,
          coalesce(pre, CASE WHEN v IS NULL THEN 'out_of_range' END) AS pre2
   FROM c
 )
@@ -350,9 +354,9 @@ c AS (
 ),
 s AS (
   SELECT *, coalesce(f_pre0, CASE WHEN f_v0 IS NULL THEN 'out_of_range' END) AS f_pre,
-         CASE WHEN f_pre0 IS NULL THEN f_v0 END AS f_v,
+         f_v0 AS f_v,
          coalesce(r_pre0, CASE WHEN r_v0 IS NULL THEN 'out_of_range' END) AS r_pre,
-         CASE WHEN r_pre0 IS NULL THEN r_v0 END AS r_v
+         r_v0 AS r_v
   FROM c
 )
 SELECT s.customer_id, s.country_code,

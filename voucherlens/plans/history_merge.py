@@ -33,7 +33,7 @@ from voucherlens.functions.timestamps import parse_assignment_time
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.schemas import ASSIGNMENT_COLUMNS, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, TIMESTAMP
 from voucherlens.sources import warehouse
-from voucherlens.sources.commits import current_attempts, read_committed, write_attempt
+from voucherlens.sources.commits import committed_sql, latest_batch, read_committed, write_attempt
 
 PARTITIONS = {"month": T.DateType()}
 
@@ -51,21 +51,17 @@ def history_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_history(spark, path).select(*SEGMENTED_COLUMNS)
 
 
-#: Most months a single delivery may touch (a century); more is refused.
-MAX_DELIVERY_MONTHS = 1200
-
-
 def delivery_months(raw: DataFrame) -> list:
-    """The UTC months of a raw delivery's parseable assignment times."""
+    """The UTC months of a raw delivery's parseable assignment times.
+
+    Their number is bounded by the calendar (twelve a year), not by the data.
+    """
     months = (
         raw.select(utc_month_start(parse_assignment_time(TIMESTAMP)).alias("m"))
         .filter(F.col("m").isNotNull())
         .distinct()
-        .limit(MAX_DELIVERY_MONTHS + 1)
         .collect()
     )
-    if len(months) > MAX_DELIVERY_MONTHS:
-        raise ValueError(f"delivery spans more than {MAX_DELIVERY_MONTHS} months")
     return [r.m for r in months]
 
 
@@ -88,13 +84,16 @@ def new_rows(spark: SparkSession, segmented: DataFrame, path: str, batch: int,
 
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Write ``rows`` as a new committed attempt of batch ``batch``."""
-    write_attempt(rows.select(*SEGMENTED_COLUMNS, "month"), path, batch, partition_by=["month"])
+    # One month's rows meet in few tasks, so files follow the months and not the tasks;
+    # a month too large for one task is split again.
+    rows = rows.select(*SEGMENTED_COLUMNS, "month").hint("rebalance", "month")
+    write_attempt(rows, path, batch, partition_by=["month"])
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
     """One more than the highest committed batch number (0 for an empty history)."""
-    batches = current_attempts(spark, path)
-    return max(batches) + 1 if batches else 0
+    latest = latest_batch(spark, path)
+    return 0 if latest is None else latest + 1
 
 
 def merge_segmented(spark: SparkSession, segmented: DataFrame, path: str,
@@ -122,11 +121,13 @@ def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
 
 def publish_history_views(spark: SparkSession, path: str, schema: str = warehouse.SCHEMA,
                           root: str | None = None) -> tuple[str, str]:
-    """Winner views that read the history folder at query time."""
+    """Winner views that read the history's current attempts at query time.
+
+    They take the names of the warehouse table's views until that is refreshed.
+    """
     if root is not None:
         warehouse.create_schema(spark, schema, root)
-    source = f"parquet.`{path}`"
-    return warehouse.publish_winner_views(spark, source, schema)
+    return warehouse.publish_winner_views(spark, committed_sql(path), schema)
 
 
 # ---------------------------------------------------------------------------

@@ -19,19 +19,18 @@ from voucherlens.sources import warehouse
 def refresh_segmented_table(spark: SparkSession, segmented: DataFrame, root: str,
                             schema: str = warehouse.SCHEMA,
                             table: str = warehouse.TABLE) -> str:
-    """Create the table if needed and replace its rows with ``segmented``."""
+    """Create the table if needed, replace its rows with ``segmented`` and publish its views."""
     name = warehouse.create_segmented_table(spark, root, schema, table)
     warehouse.refresh_table(spark, segmented, name, root)
+    warehouse.publish_winner_views(spark, name, schema)
     return name
 
 
 def warehouse_refresh(spark: SparkSession, handoff_path: str, root: str,
                       schema: str = warehouse.SCHEMA, table: str = warehouse.TABLE) -> str:
     """Load the CSV hand-off into the table and publish both views."""
-    name = refresh_segmented_table(spark, load_segmented_csv(spark, handoff_path), root,
+    return refresh_segmented_table(spark, load_segmented_csv(spark, handoff_path), root,
                                    schema, table)
-    warehouse.publish_winner_views(spark, name, schema)
-    return name
 
 
 def published_winners(spark: SparkSession, schema: str = warehouse.SCHEMA) -> DataFrame:

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
-#: Most committed batches a reader resolves into a partition filter.
-MAX_BATCHES = 1_000_000
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
@@ -51,13 +49,21 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def current_attempts(spark: SparkSession, path: str) -> dict[int, str]:
-    """The latest committed attempt of every batch."""
-    rows = (commit_log(spark, path).groupBy("batch").agg(F.max("attempt").alias("attempt"))
-            .limit(MAX_BATCHES + 1).collect())
-    if len(rows) > MAX_BATCHES:
-        raise ValueError(f"{path} holds more than {MAX_BATCHES} batches; compact it")
-    return {int(r.batch): r.attempt for r in rows}
+def current_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """``batch, attempt``: the latest committed attempt of every batch."""
+    return commit_log(spark, path).groupBy("batch").agg(F.max("attempt").alias("attempt"))
+
+
+def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest committed batch number, if any (below ``before``, where given)."""
+    log = commit_log(spark, path)
+    return (log if before is None else log.filter(F.col("batch") < before)).agg(F.max("batch")).first()[0]
+
+
+def committed_sql(path: str) -> str:
+    """A table expression for SQL: the current attempts under ``path``, whenever it is read."""
+    return (f"(SELECT data.* FROM parquet.`{path}` data JOIN (SELECT batch, max(attempt) AS attempt "
+            f"FROM parquet.`{path}/{COMMITS}` GROUP BY batch) USING (batch, attempt))")
 
 
 def write_attempt(df: DataFrame, path: str, batch: int, partition_by=(), fmt: str = "parquet",
@@ -78,20 +84,20 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType,
     ``schema`` lists the data columns; ``partition_types`` the extra partition
     columns written with :func:`write_attempt` (besides batch and attempt).
     """
-    attempts = current_attempts(spark, path)
     fields = list(schema.fields) + [
         T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())
     ] + [T.StructField(n, t) for n, t in (partition_types or {}).items()]
     full = T.StructType(fields)
-    if not attempts:
+    if latest_batch(spark, path) is None:
         return spark.createDataFrame([], full).drop("attempt")
     data = spark.read.schema(full).option("basePath", path).parquet(path)
-    return data.filter(F.col("attempt").isin(list(attempts.values()))).drop("attempt")
+    return data.join(current_attempts(spark, path), ["batch", "attempt"], "left_semi").select(
+        *full.names).drop("attempt")
 
 
 def latest_attempt_path(spark: SparkSession, path: str, batch: int = 0) -> str:
     """Folder of the current attempt of ``batch`` (for files read by path)."""
-    attempts = current_attempts(spark, path)
-    if batch not in attempts:
+    found = current_attempts(spark, path).filter(F.col("batch") == batch).first()
+    if found is None:
         raise FileNotFoundError(f"no committed output under {path}")
-    return f"{path}/batch={batch}/attempt={attempts[batch]}"
+    return f"{path}/batch={batch}/attempt={found.attempt}"

@@ -43,7 +43,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     ``single_file`` funnels the rows through one task to produce one file;
     keep it for small outputs that a person or a single-file loader needs.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("errorifexists").options(**_COMMON)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -64,7 +64,7 @@ def write_csv_version(df: DataFrame, path: str, single_file: bool = False,
     every reader without deleting the earlier files.  Unless ``single_file``
     is asked for, no file holds more than ``max_records_per_file`` rows.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     options = dict(_COMMON)
     if max_records_per_file and not single_file:
         options["maxRecordsPerFile"] = str(max_records_per_file)

@@ -52,6 +52,14 @@ def read_assignment_file(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path that a file stream reads table ``name`` from, be it one file or a folder of files.
+
+    A stream lists folders; the pattern makes it list the table itself.
+    """
+    return f"{table_path(data_dir, name)}*"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

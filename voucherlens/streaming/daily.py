@@ -1,12 +1,10 @@
 """Raw assignments per UTC day and country, counted as they stream in.
 
-Counts are a windowed aggregation on the parsed assignment time with a
-watermark: rows may arrive up to ``allowed_lateness`` behind the latest time
-seen and are still counted; state for a day is dropped once the watermark
-passes it, so state stays bounded by the lateness window, not by history.
-Each micro-batch's changed (day, country) counts are committed as that
-batch's rows; the current table is, per key, the value from the latest batch.  Days
-older than the watermark no longer change.
+The current counts hold every parseable row, however late it arrives: each
+micro-batch commits the counts of its own rows, and reading sums them.
+
+Beside them stands a table of closed days.  A day is written there once, when
+the watermark has passed it; later rows of that day change the current counts only.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ DAILY_SCHEMA = T.StructType([
 
 
 def daily_counts_stream(raw: DataFrame, allowed_lateness: str = "61 days") -> DataFrame:
-    """Streaming counts per UTC day and country with a lateness watermark."""
+    """Counts of closed days per UTC day and country, by a lateness watermark."""
     parsed = raw.select(parse_assignment_time(TIMESTAMP).alias("ts"), COUNTRY).filter(
         F.col("ts").isNotNull())
     return (
@@ -40,9 +38,12 @@ def daily_counts_stream(raw: DataFrame, allowed_lateness: str = "61 days") -> Da
     )
 
 
-def _write_updates(path: str):
+def _count_batches(path: str):
+    """Commit every micro-batch's own counts; the current counts are their sums."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        write_attempt(batch_df, path, batch_id)
+        parsed = batch_df.select(utc_date(parse_assignment_time(TIMESTAMP)).alias("day"), COUNTRY)
+        counts = parsed.filter(F.col("day").isNotNull()).groupBy("day", COUNTRY)
+        write_attempt(counts.agg(F.count(F.lit(1)).alias("raw_rows")), path, batch_id)
     return write
 
 
@@ -56,8 +57,8 @@ def run_daily_counts(spark: SparkSession, folder: str, output: str, checkpoint:
     Parquet table of days appended only once the watermark has closed them.
     """
     raw = parquet_stream(spark, folder, RAW_ASSIGNMENT_SCHEMA, file_glob, max_files_per_trigger)
-    query = (daily_counts_stream(raw, allowed_lateness).writeStream.outputMode("update")
-             .foreachBatch(_write_updates(output)).option("checkpointLocation", checkpoint)
+    query = (raw.writeStream
+             .foreachBatch(_count_batches(output)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_completion(query)
     if final_output is not None:
@@ -69,7 +70,7 @@ def run_daily_counts(spark: SparkSession, folder: str, output: str, checkpoint:
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current count per (day, country): the value written by the latest batch."""
+    """Current count per (day, country), over all batches."""
     return (read_committed(spark, output, DAILY_SCHEMA)
             .groupBy("day", COUNTRY)
-            .agg(F.max_by("raw_rows", "batch").alias("raw_rows")))
+            .agg(F.sum("raw_rows").alias("raw_rows")))

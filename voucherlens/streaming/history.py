@@ -31,7 +31,7 @@ from voucherlens.plans import history_merge
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.operators.winners import GROUP, top_vouchers, voucher_usage_counts
 from voucherlens.schemas import AMOUNT, ASSIGNMENT_COLUMNS, RAW_ASSIGNMENT_SCHEMA
-from voucherlens.sources.commits import current_attempts, read_committed, write_attempt
+from voucherlens.sources.commits import latest_batch, read_committed, write_attempt
 from voucherlens.streaming.sources import parquet_stream, run_to_completion
 
 COUNTS_SCHEMA = T.StructType([
@@ -72,11 +72,11 @@ def read_counts(spark: SparkSession, store: HistoryStore) -> DataFrame:
 
 def read_winners(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """The winners table as of the latest merged batch."""
-    batches = current_attempts(spark, store.winners)
+    latest = latest_batch(spark, store.winners)
     w = read_committed(spark, store.winners, WINNERS_SCHEMA)
-    if not batches:
+    if latest is None:
         return w.select(*GROUP, AMOUNT)
-    return w.filter(F.col("batch") == F.lit(max(batches))).select(*GROUP, AMOUNT)
+    return w.filter(F.col("batch") == F.lit(latest)).select(*GROUP, AMOUNT)
 
 
 def _update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch: int) -> None:
@@ -93,10 +93,10 @@ def _update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch:
               .groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")))
     fresh = top_vouchers(totals)
 
-    earlier = [b for b in current_attempts(spark, store.winners) if b < batch]
+    earlier = latest_batch(spark, store.winners, before=batch)
     previous = read_committed(spark, store.winners, WINNERS_SCHEMA)
-    kept = (previous.filter(F.col("batch") == F.lit(max(earlier))).select(*GROUP, AMOUNT, "uses")
-            if earlier else fresh.select(*GROUP, AMOUNT, "uses").limit(0))
+    kept = (previous.filter(F.col("batch") == F.lit(earlier)).select(*GROUP, AMOUNT, "uses")
+            if earlier is not None else fresh.select(*GROUP, AMOUNT, "uses").limit(0))
     pcond = None
     for c in GROUP:
         e = kept[c].eqNullSafe(touched[c])
