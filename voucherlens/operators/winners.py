@@ -24,14 +24,14 @@ from voucherlens.schemas import AMOUNT, COUNTRY, FREQUENCY, RECENCY, SEGMENT_NAM
 GROUP = ["segment_name", COUNTRY, "variant"]
 
 
-def segment_pairs(segmented: DataFrame, segments=SEGMENT_NAMES) -> DataFrame:
-    """One row per (segmented row, segment name) with that segment's variant."""
+def segment_pairs(segmented: DataFrame, segments=SEGMENT_NAMES, keep=()) -> DataFrame:
+    """One row per (segmented row, segment name) with that segment's variant and the columns in ``keep``."""
     pairs = F.explode(
         F.array(*[F.struct(F.lit(s).alias("segment_name"), F.col(s).alias("variant"))
                   for s in segments])
     )
-    return segmented.select(F.col(COUNTRY), F.col(AMOUNT), pairs.alias("p")).select(
-        "p.segment_name", COUNTRY, "p.variant", AMOUNT
+    return segmented.select(F.col(COUNTRY), F.col(AMOUNT), *keep, pairs.alias("p")).select(
+        "p.segment_name", COUNTRY, "p.variant", AMOUNT, *keep
     )
 
 
