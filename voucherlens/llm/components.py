@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from voucherlens.llm.stored import stored
 
+#: Parts over which the neighbours of a node are spread.
+HUB_PARTS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``.
@@ -31,10 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the smallest of its neighbourhood."""
-    both = edges.union(edges.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    """Link every node's larger neighbours to the smallest of its neighbourhood.
+
+    The neighbours of one node, maybe a large part of all, are spread over
+    several parts, each with its own copy of that smallest node.
+    """
+    lowest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("low"))
+    lowest = lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))))
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(HUB_PARTS)).cast("int"))
+    return spread.join(lowest, ["b", "part"], "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
