@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherlens.llm.components import connected_components
@@ -30,8 +30,8 @@ BAND_ROWS = 3
 #: Documents and shingles that one side of a comparison block holds on average.
 BLOCK_DOCUMENTS = 100
 BLOCK_SHINGLES = 1_000_000
-#: Parts over which the copies of one text are spread when they look up their first copy.
-COPY_SALTS = 16
+#: Parts over which the members of one group are spread when they look up a fact about it.
+GROUP_PARTS = 16
 
 _SEEDS = np.random.default_rng(20)
 _FACTORS = _SEEDS.integers(0, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -144,13 +144,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_PARTS)).cast("int")
+
+
+def _for_every_part(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """``(a, b)``: every document with the same set as an earlier one, and the earliest."""
     digest = ["n_shingles", "digest_a", "digest_b"]
     first = sketches.groupBy(*digest).agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    first = first.drop("n").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(COPY_SALTS - 1))))
-    salted = sketches.select("doc_id", *digest, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)).cast("int").alias("salt"))
-    return salted.join(first, [*digest, "salt"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
+    spread = sketches.select("doc_id", *digest, _part().alias("part"))
+    return spread.join(_for_every_part(first.drop("n")), [*digest, "part"]).where("doc_id > b").select(F.col("doc_id").alias("a"), "b")
 
 
 def _members(sketches: DataFrame) -> DataFrame:
@@ -166,7 +173,7 @@ def _members(sketches: DataFrame) -> DataFrame:
     members = stored(buckets.join(centers, "bucket").select("center", "doc_id", "n_shingles").distinct(), "met")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     large = members.groupBy("center").agg(parts.alias("parts")).where("parts > 1")
-    members = members.join(large, "center", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    members = members.withColumn("part", _part()).join(_for_every_part(large), ["center", "part"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     return members.select("center", "doc_id", F.least("own", "other").alias("block_i"), F.greatest("own", "other").alias("block_j"))
