@@ -38,11 +38,11 @@ def test_stream_in_parts_with_restart_equals_batch(spark, scratch, sf0001):
     # First run sees two files, the restart sees the other two as well.
     for i in range(2):
         spark.read.parquet(f"{staged}/part{i:02d}").write.mode("append").parquet(landing)
-    streamed.run_history_stream(spark, landing, store, checkpoint, derived=True,
+    streamed.run_history_stream(spark, landing, store, checkpoint, update=streamed.update_counts_and_winners,
                                 max_files_per_trigger=1)
     for i in range(2, 4):
         spark.read.parquet(f"{staged}/part{i:02d}").write.mode("append").parquet(landing)
-    streamed.run_history_stream(spark, landing, store, checkpoint, derived=True,
+    streamed.run_history_stream(spark, landing, store, checkpoint, update=streamed.update_counts_and_winners,
                                 max_files_per_trigger=1)
     seg = jobs.segmented(spark, sf0001)
     assert rows(history_merge.history_rows(spark, store.history)) == rows(seg)
@@ -53,7 +53,7 @@ def test_stream_in_parts_with_restart_equals_batch(spark, scratch, sf0001):
 
 def test_replayed_micro_batch_adds_nothing(spark, scratch, sf0001):
     store = streamed.HistoryStore(scratch)
-    merge = streamed.merge_micro_batch(store, jobs.bands(spark, sf0001), derived=True)
+    merge = streamed.merge_micro_batch(store, jobs.bands(spark, sf0001), update=streamed.update_counts_and_winners)
     raw = spark.read.parquet(f"{sf0001}/voucher_assignments.parquet")
     merge(raw, 0)
     once = rows(history_merge.history_rows(spark, store.history))

@@ -27,6 +27,7 @@ from voucherlens.operators import (
     profiling,
     recommend,
     segments,
+    winner_history,
     winners,
 )
 from voucherlens.schemas import (
@@ -200,9 +201,19 @@ def keyed_winners(spark, data_dir):
     their real size, so that the requests need no shuffle while winners are few.
     """
     path = fresh_dir(spark, "keyed-winners")
-    keyed = winners.keyed_winners(winners.winners(segmented(spark, data_dir)))
-    keyed.write.parquet(path)
-    return spark.read.schema(keyed.schema).parquet(path)
+    return _saved(winners.keyed_winners(winners.winners(segmented(spark, data_dir))), path)
+
+
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def winner_validity_periods(spark, data_dir):
+    """The days on which each winning amount was in force, stored as a table."""
+    periods = winner_history.winner_validity_periods(segmented(spark, data_dir))
+    return _saved(periods, fresh_dir(spark, "winner-periods"))
 
 
 def validate_requests(spark, data_dir):
@@ -506,6 +517,20 @@ def incremental_assignment_merge(spark, data_dir):
     return history_merge.history_rows(spark, path)
 
 
+def withdraw_delivery_batch(spark, data_dir, batch_label="resend-b"):
+    """History of the export and all late deliveries, with one delivery taken back out."""
+    path = fresh_dir(spark, "history")
+    scheme = bands(spark, data_dir)
+    export, late = raw_assignments(spark, data_dir), spark.read.parquet(table_path(data_dir, LATE))
+    history_merge.merge_delivery(spark, export, path, scheme, batch=0)
+    history_merge.merge_delivery(spark, late, path, scheme)
+    withdrawn = F.col("batch_label").eqNullSafe(F.lit(batch_label))
+    others = export.select(*ASSIGNMENT_COLUMNS).unionByName(late.where(~withdrawn).select(*ASSIGNMENT_COLUMNS))
+    history_merge.withdraw_delivery(spark, late.where(withdrawn), others, path)
+    history_merge.publish_history_views(spark, path, root=fresh_dir(spark, "warehouse"))
+    return history_merge.history_rows(spark, path)
+
+
 def late_delivery_winner_changes(spark, data_dir):
     """Winners that change, appear or vanish when the late delivery is merged."""
     before = winners.winners(segmented(spark, data_dir))
@@ -588,7 +613,7 @@ def stream_usage_counts(spark, data_dir):
     root, checkpoint = _stream_dirs(spark, "stream-counts")
     store = streamed.HistoryStore(root)
     streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
-                                bands(spark, data_dir), derived=True)
+                                bands(spark, data_dir), update=streamed.update_counts_and_winners)
     return streamed.read_counts(spark, store)
 
 
@@ -599,10 +624,23 @@ def stream_winner_updates(spark, data_dir):
     root, checkpoint = _stream_dirs(spark, "stream-winners")
     store = streamed.HistoryStore(root)
     streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
-                                bands(spark, data_dir), derived=True)
+                                bands(spark, data_dir), update=streamed.update_counts_and_winners)
     return streamed.read_winners(spark, store)
 
 
+def winner_stability_by_week(spark, data_dir):
+    """How often winners change from week to week, from weekly winners kept by a stream."""
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-weeks")
+    store = streamed.HistoryStore(root)
+    streamed.run_history_stream(spark, stream_path(data_dir, ASSIGNMENTS), store, checkpoint,
+                                bands(spark, data_dir), update=streamed.update_weekly_counts)
+    usage = streamed.read_weekly_counts(spark, store)
+    runs = _saved(winner_history.winner_runs(usage, "week"), f"{root}/weekly_winners")
+    return winner_history.winner_stability(runs, usage.agg(F.max("week")).first()[0])
+
+
 def stream_recommend_requests(spark, data_dir):
     """Requests streamed and scored against winners fixed beforehand."""
     from voucherlens.streaming import requests as streamed

@@ -159,18 +159,21 @@ def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
 
 
-def clean_assignments(raw: DataFrame) -> DataFrame:
-    """The batch cleaning of raw assignments (see the module docstring)."""
+def typed_valid_rows(raw: DataFrame) -> DataFrame:
+    """The typed rows that pass every rule of the batch cleaning, repeats included."""
     return (
-        raw.select(*ASSIGNMENT_COLUMNS)
-        .transform(filter_valid_orders)
+        raw.transform(filter_valid_orders)
         .transform(fill_missing_amounts)
         .transform(cast_assignment_columns)
         .transform(filter_time_rules)
-        .transform(dedup_rows)
     )
 
 
+def clean_assignments(raw: DataFrame) -> DataFrame:
+    """The batch cleaning of raw assignments (see the module docstring)."""
+    return dedup_rows(typed_valid_rows(raw.select(*ASSIGNMENT_COLUMNS)))
+
+
 def clean_lenient(raw: DataFrame, drop_future: bool = False) -> DataFrame:
     """The exploration's lenient cleaning.
 
@@ -280,8 +283,8 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
 
     A row standing for many copies is first split into chunks of at most
     ``chunk`` copies; the chunks are hash-partitioned (deterministically) over
-    as many partitions as the cluster has cores, so that a row repeated across
-    a third of the data is expanded by many tasks instead of one.  The count
+    the session's number of shuffle partitions, so that a row repeated across
+    a third of the data is expanded by many tasks instead of one.  The number
     is explicit because the chunk rows are tiny: adaptive execution would
     otherwise coalesce them into one partition by their byte size.
     """
@@ -290,8 +293,8 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> D
     chunks = df.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk))))
     ).withColumn("_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    spread = chunks.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in cols],
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(parts, F.xxhash64(*[F.col(f"`{c}`") for c in cols],
                                                   F.col("_chunk")))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))) \
         .select(*[F.col(f"`{c}`") for c in cols])
@@ -306,23 +309,24 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
     equal typed rows exactly one survives: a copy with the smallest raw values
     (nulls first).
 
-    Rows passing the rules are counted per (typed row, raw spelling) with a
-    map-side combined aggregate, the survivor's spelling is the minimum within
-    its typed row (a window over the few spellings of one typed row), and the
-    surplus copies are expanded back with :func:`expand_counts`.  Nothing
-    depends on row order, so a retried task gives the same answer.
+    Equal raw rows are counted first, map-side combined, and judged once.  The
+    survivor's spelling is the minimum within its typed row (a window over the
+    few spellings of one typed row; rejected rows are spread by their own
+    hash), and all other copies are expanded back with :func:`expand_counts`.
+    Nothing depends on row order, so a retried task gives the same answer.
     """
-    raw = raw.select(*ASSIGNMENT_COLUMNS)
+    raw = raw.groupBy(*ASSIGNMENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     typed_cols = typed_assignment_columns(fill_missing_amounts(raw))
     rows = fill_missing_amounts(raw.select(
         *ASSIGNMENT_COLUMNS,
         *[F.col(c).alias(f"raw_{c}") for c in ASSIGNMENT_COLUMNS],
         valid_orders_condition().alias("_valid"),
+        "_n",
     ))
     typed = computed_once(
         rows,
         {f"t_{c}": typed_cols.get(c, F.col(c)) for c in ASSIGNMENT_COLUMNS},
-        keep=["_valid", *[f"raw_{c}" for c in ASSIGNMENT_COLUMNS]],
+        keep=["_valid", "_n", *[f"raw_{c}" for c in ASSIGNMENT_COLUMNS]],
     )
     t = {c: F.col(f"t_{c}") for c in ASSIGNMENT_COLUMNS}
     reason = (
@@ -333,24 +337,15 @@ def quarantine_rejected(raw: DataFrame) -> DataFrame:
         .when(t[LAST_ORDER] < t[FIRST_ORDER], "order_before_first")
     )
     judged = typed.withColumn("reason", reason)
-    key = [f"t_{c}" for c in ASSIGNMENT_COLUMNS]
-    raw_cols = [f"raw_{c}" for c in ASSIGNMENT_COLUMNS]
-    spellings = (
-        judged.filter(F.col("reason").isNull())
-        .groupBy(*key, *raw_cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    spelling = F.struct(*raw_cols)
-    first = F.min(spelling).over(Window.partitionBy(*key))
-    surplus = spellings.withColumn(
-        "_copies", F.col("_n") - F.when(spelling.eqNullSafe(first), 1).otherwise(0)
-    ).filter(F.col("_copies") > 0).select(*raw_cols, "_copies")
-    duplicates = expand_counts(surplus, "_copies").select(
+    spelling = F.struct(*[f"raw_{c}" for c in ASSIGNMENT_COLUMNS])
+    apart = F.when(F.col("reason").isNotNull(), F.xxhash64(spelling))
+    first = F.min(spelling).over(Window.partitionBy(*[f"t_{c}" for c in ASSIGNMENT_COLUMNS], "_apart"))
+    survives = F.col("reason").isNull() & spelling.eqNullSafe(F.col("_first"))
+    dropped = judged.withColumn("_apart", apart).withColumn("_first", first).select(
         *[F.col(f"raw_{c}").alias(c) for c in ASSIGNMENT_COLUMNS],
-        F.lit("duplicate").alias("reason"))
-    rejected = judged.filter(F.col("reason").isNotNull()).select(
-        *[F.col(f"raw_{c}").alias(c) for c in ASSIGNMENT_COLUMNS], "reason")
-    return rejected.unionByName(duplicates)
+        F.coalesce("reason", F.lit("duplicate")).alias("reason"),
+        (F.col("_n") - survives.cast("int")).alias("_copies"))
+    return expand_counts(dropped.filter(F.col("_copies") > 0), "_copies")
 
 
 # ---------------------------------------------------------------------------

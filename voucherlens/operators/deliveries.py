@@ -7,12 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherlens.operators.cleaning import (
-    cast_assignment_columns,
-    fill_missing_amounts,
-    filter_time_rules,
-    filter_valid_orders,
-)
+from voucherlens.operators.cleaning import typed_valid_rows
 from voucherlens.schemas import ASSIGNMENT_COLUMNS
 
 
@@ -25,8 +20,7 @@ def delivery_reconciliation(late: DataFrame, clean: DataFrame) -> DataFrame:
     the history lacks, the one delivered first is added (then the smallest
     label); the others are known.
     """
-    judged = (late.transform(filter_valid_orders).transform(fill_missing_amounts)
-              .transform(cast_assignment_columns).transform(filter_time_rules))
+    judged = typed_valid_rows(late)
     # Equal rows meet as one, map-side combined, before they are looked up in the history.
     distinct = judged.groupBy(*ASSIGNMENT_COLUMNS).agg(F.min(F.struct("delivered_at", "batch_label")).alias("first"))
     same = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(clean[c]) for c in ASSIGNMENT_COLUMNS])

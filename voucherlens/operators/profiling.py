@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from voucherlens.functions.country import country_key
 from voucherlens.functions.numbers import is_whole_number, text_to_double
 from voucherlens.functions.timestamps import parse_assignment_time
+from voucherlens.operators.cleaning import expand_counts
 from voucherlens.schemas import AMOUNT, COUNTRY, FIRST_ORDER, LAST_ORDER, TIMESTAMP, TOTAL_ORDERS
 
 FLOAT_TYPES = ("double", "float")
@@ -126,11 +127,10 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every copy of every repeated row, with the size of its group.
 
     Copies are equal, so the grouped count holds all there is to know of them
-    and is written out again as often as it says.
+    and is written out again as often as it says, by many tasks where it is large.
     """
     groups = duplicate_groups(df).filter(F.col("copies") > 1)
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return groups.select(*[F.col(f"`{c}`") for c in df.columns], "copies", copy.alias("_copy")).drop("_copy")
+    return expand_counts(groups.withColumn("_left", F.col("copies")), "_left")
 
 
 def _parsed_times(df: DataFrame) -> dict[str, Column]:
@@ -162,20 +162,24 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def voucher_profile_report(df: DataFrame) -> DataFrame:
-    """All checks as (check_name, column_name, value) rows from one aggregate."""
+    """All checks as (check_name, column_name, value) rows from one scan.
+
+    Equal rows are counted first; each check then adds up the counts of the
+    rows it finds, so a row carries one number through the shuffle.
+    """
     cols = df.columns
     t = _parsed_times(df)
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("distinct_rows")]
+    found = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+    aggs = [found(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
     for c in cols:
-        aggs += [F.count_if(~_missing(df, c)).alias(f"nm_{c}"),
-                 F.count_if(_missing(df, c)).alias(f"m_{c}"),
-                 F.count_if(_blank(df, c)).alias(f"b_{c}")]
+        aggs += [found(~_missing(df, c)).alias(f"nm_{c}"),
+                 found(_missing(df, c)).alias(f"m_{c}"),
+                 found(_blank(df, c)).alias(f"b_{c}")]
     for c in (TOTAL_ORDERS, AMOUNT):
-        aggs.append(F.count_if(_integral_parts(df, c)[1]).alias(f"i_{c}"))
-    aggs += [F.count_if(t["lo"] > t["ts"]).alias("after"),
-             F.count_if(t["lo"] < t["fo"]).alias("before")]
-    wide = df.agg(*aggs)
+        aggs.append(found(_integral_parts(df, c)[1]).alias(f"i_{c}"))
+    aggs += [found(t["lo"] > t["ts"]).alias("after"),
+             found(t["lo"] < t["fo"]).alias("before")]
+    wide = duplicate_groups(df).agg(*aggs)
     entries = [("rows", "*", F.col("rows")),
                ("columns", "*", F.lit(len(cols)).cast("long"))]
     for c in cols:

@@ -23,17 +23,21 @@ the order of deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.functions.days import utc_month_start
 from voucherlens.functions.timestamps import parse_assignment_time
+from voucherlens.operators.cleaning import clean_assignments, typed_valid_rows
 from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.schemas import ASSIGNMENT_COLUMNS, SEGMENTED_COLUMNS, SEGMENTED_SCHEMA, TIMESTAMP
 from voucherlens.sources import warehouse
 from voucherlens.sources.commits import committed_sql, latest_batch, read_committed, write_attempt
+from voucherlens.sources.storage import fresh_dir
 
 PARTITIONS = {"month": T.DateType()}
 
@@ -119,6 +123,31 @@ def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
                            deduplicate=False, months=delivery_months(raw))
 
 
+def withdraw_delivery(spark: SparkSession, withdrawn: DataFrame, others: DataFrame, path: str) -> None:
+    """Take a delivery's rows back out of the history, but for those that others delivered too.
+
+    ``withdrawn`` and ``others`` are raw rows; together they are all that was
+    merged.  Only batches that stored such rows get a new attempt, without
+    them.  Withdrawing again changes nothing, and merging the delivery again as
+    a new batch restores the history.
+    """
+    rows, kept = clean_assignments(withdrawn.select(*ASSIGNMENT_COLUMNS)), typed_valid_rows(others)
+    gone_path = fresh_dir(spark, "withdrawn")
+    rows.join(kept, _same_row(rows, kept), "left_anti").write.parquet(gone_path)
+    gone = spark.read.schema(rows.schema).parquet(gone_path)
+    stored = read_history(spark, path).filter(F.col("month").isin(
+        [r.m for r in gone.select(utc_month_start(TIMESTAMP).alias("m")).distinct().collect()]))
+    # The batches of one delivery, not of the whole history.
+    batches = stored.join(gone, _same_row(stored, gone), "left_semi").select("batch").distinct().collect()
+    for batch in [r.batch for r in batches]:
+        rows = read_history(spark, path).filter(F.col("batch") == batch)
+        write_batch(rows.join(gone, _same_row(rows, gone), "left_anti"), path, batch)
+
+
+def _same_row(left: DataFrame, right: DataFrame) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in ASSIGNMENT_COLUMNS])
+
+
 def publish_history_views(spark: SparkSession, path: str, schema: str = warehouse.SCHEMA,
                           root: str | None = None) -> tuple[str, str]:
     """Winner views that read the history's current attempts at query time.

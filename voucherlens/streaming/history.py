@@ -12,16 +12,17 @@ stored twice, and nothing is deleted.
 
 Derived tables follow the same rule, one committed attempt per batch:
 
-* usage counts: the partial counts of the rows a batch added;
-* winners: after each batch, the full winners table with the groups that batch
-  touched recomputed (an upsert of the changed winners).
+* usage counts and winners: after each batch, the full (small) tables;
+* weekly usage counts: the partial counts of the rows a batch added.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -29,6 +30,7 @@ from pyspark.storagelevel import StorageLevel
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.plans import history_merge
 from voucherlens.plans.segment_history import process_vouchers
+from voucherlens.operators.winner_history import usage_by_period
 from voucherlens.operators.winners import GROUP, top_vouchers, voucher_usage_counts
 from voucherlens.schemas import AMOUNT, ASSIGNMENT_COLUMNS, RAW_ASSIGNMENT_SCHEMA
 from voucherlens.sources.commits import latest_batch, read_committed, write_attempt
@@ -43,6 +45,7 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 WINNERS_SCHEMA = COUNTS_SCHEMA
+WEEKLY_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("week", T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -63,51 +66,68 @@ class HistoryStore:
     def winners(self) -> str:
         return f"{self.root}/winners"
 
+    @property
+    def weekly_counts(self) -> str:
+        return f"{self.root}/weekly_usage_counts"
+
+
+#: Brings tables derived from the history up to date after a batch was merged.
+Update = Callable[[SparkSession, HistoryStore, int], None]
+
+
+def _snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The table as the newest batch left it (below ``before``, where given)."""
+    latest = latest_batch(spark, path, before)
+    return read_committed(spark, path, schema).filter(F.col("batch").eqNullSafe(F.lit(latest))).select(*schema.names)
+
 
 def read_counts(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """Usage counts over everything merged so far."""
-    return (read_committed(spark, store.counts, COUNTS_SCHEMA)
-            .groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")))
+    return _snapshot(spark, store.counts, COUNTS_SCHEMA)
 
 
 def read_winners(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """The winners table as of the latest merged batch."""
-    latest = latest_batch(spark, store.winners)
-    w = read_committed(spark, store.winners, WINNERS_SCHEMA)
-    if latest is None:
-        return w.select(*GROUP, AMOUNT)
-    return w.filter(F.col("batch") == F.lit(latest)).select(*GROUP, AMOUNT)
-
-
-def _update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch: int) -> None:
-    added = history_merge.read_history(spark, store.history).filter(F.col("batch") == batch)
-    write_attempt(voucher_usage_counts(added), store.counts, batch)
-
-    stored = read_committed(spark, store.counts, COUNTS_SCHEMA).filter(F.col("batch") <= batch)
-    touched = stored.filter(F.col("batch") == batch).select(*GROUP).distinct()
-    cond = None
-    for c in GROUP:
-        e = stored[c].eqNullSafe(touched[c])
-        cond = e if cond is None else cond & e
-    totals = (stored.join(touched, cond, "left_semi")
-              .groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")))
-    fresh = top_vouchers(totals)
-
-    earlier = latest_batch(spark, store.winners, before=batch)
-    previous = read_committed(spark, store.winners, WINNERS_SCHEMA)
-    kept = (previous.filter(F.col("batch") == F.lit(earlier)).select(*GROUP, AMOUNT, "uses")
-            if earlier is not None else fresh.select(*GROUP, AMOUNT, "uses").limit(0))
-    pcond = None
-    for c in GROUP:
-        e = kept[c].eqNullSafe(touched[c])
-        pcond = e if pcond is None else pcond & e
-    unchanged = kept.join(touched, pcond, "left_anti")
-    table = unchanged.unionByName(fresh.select(*GROUP, AMOUNT, "uses"))
-    write_attempt(table, store.winners, batch)
-
-
-def merge_micro_batch(store: HistoryStore, bands: BandScheme, derived: bool):
-    """The ``foreachBatch`` function merging one micro-batch of raw rows."""
+    return _snapshot(spark, store.winners, WINNERS_SCHEMA).select(*GROUP, AMOUNT)
+
+
+def read_weekly_counts(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    """Usage counts per week over everything merged so far."""
+    return (read_committed(spark, store.weekly_counts, WEEKLY_SCHEMA)
+            .groupBy(*GROUP, "week", AMOUNT).agg(F.sum("uses").alias("uses")))
+
+
+def _added(spark: SparkSession, store: HistoryStore, batch: int) -> DataFrame:
+    return history_merge.read_history(spark, store.history).filter(F.col("batch") == batch)
+
+
+def update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch: int) -> None:
+    """Add a merged batch to the usage counts, and put changed winners into their table.
+
+    Reads the counts that the batch before left and the rows this one added, so
+    the cost does not grow with the number of batches.
+    """
+    earlier = _snapshot(spark, store.counts, COUNTS_SCHEMA, before=batch)
+    both = earlier.unionByName(voucher_usage_counts(_added(spark, store, batch)))
+    write_attempt(both.groupBy(*GROUP, AMOUNT).agg(F.sum("uses").alias("uses")), store.counts, batch)
+    best = top_vouchers(_snapshot(spark, store.counts, COUNTS_SCHEMA, before=batch + 1))
+    table = _snapshot(spark, store.winners, WINNERS_SCHEMA, before=batch)
+    changed = best.join(table, _same(best, table, WINNERS_SCHEMA.names), "left_anti")
+    kept = table.join(changed, _same(table, changed, GROUP), "left_anti")
+    write_attempt(kept.unionByName(changed), store.winners, batch)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def update_weekly_counts(spark: SparkSession, store: HistoryStore, batch: int) -> None:
+    """Commit the weekly usage counts of the rows that a merged batch added."""
+    write_attempt(usage_by_period(_added(spark, store, batch), "week"), store.weekly_counts, batch)
+
+
+def merge_micro_batch(store: HistoryStore, bands: BandScheme, update: Update | None = None):
+    """The ``foreachBatch`` function merging one micro-batch of raw rows, then calling ``update``."""
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -118,22 +138,22 @@ def merge_micro_batch(store: HistoryStore, bands: BandScheme, derived: bool):
                 deduplicate=False, months=history_merge.delivery_months(raw))
         finally:
             raw.unpersist()
-        if derived:
-            _update_counts_and_winners(spark, store, batch_id + 1)
+        if update is not None:
+            update(spark, store, batch_id + 1)
 
     return merge
 
 
 def stream_into_history(spark: SparkSession, source: DataFrame, store: HistoryStore,
                         checkpoint: str, bands: BandScheme = BATCH_BANDS,
-                        derived: bool = False, available_now: bool = True):
+                        update: Update | None = None, available_now: bool = True):
     """Start merging a stream of raw rows into ``store``; returns the query.
 
     Stream batch ``n`` is stored as history batch ``n + 1``, leaving batch 0
     for an initial load.  With ``available_now`` the query processes what has
     arrived and stops; otherwise it keeps running.
     """
-    writer = (source.writeStream.foreachBatch(merge_micro_batch(store, bands, derived))
+    writer = (source.writeStream.foreachBatch(merge_micro_batch(store, bands, update))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -141,10 +161,10 @@ def stream_into_history(spark: SparkSession, source: DataFrame, store: HistorySt
 
 def run_history_stream(spark: SparkSession, folder: str, store: HistoryStore, checkpoint: str,
                        bands: BandScheme = BATCH_BANDS, file_glob: str | None = None,
-                       derived: bool = False, max_files_per_trigger: int | None = None) -> None:
+                       update: Update | None = None, max_files_per_trigger: int | None = None) -> None:
     """Merge every raw file that has arrived in ``folder`` and stop."""
     source = parquet_stream(spark, folder, RAW_ASSIGNMENT_SCHEMA, file_glob, max_files_per_trigger)
-    run_to_completion(stream_into_history(spark, source, store, checkpoint, bands, derived))
+    run_to_completion(stream_into_history(spark, source, store, checkpoint, bands, update))
 
 
 def run_late_delivery_stream(spark: SparkSession, folder: str, store: HistoryStore,
