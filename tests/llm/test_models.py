@@ -24,7 +24,7 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     scored = toxicity(read("documents"), model).join(read("labels"), "doc_id").where(held_out(F.col("doc_id"))).toPandas()
     toxic, predicted = scored["toxic"].to_numpy() == 1, scored["score"].to_numpy() >= 0.3
     assert ranking(scored["score"].to_numpy(), toxic) > 0.93
-    assert (toxic & predicted).sum() > 0.8 * toxic.sum() and (toxic & predicted).sum() > 0.7 * predicted.sum()
+    assert (toxic & predicted).sum() > 0.85 * toxic.sum() and (toxic & predicted).sum() > 0.8 * predicted.sum()
 
 
 def test_toxicity_of_odd_rows_and_missing_labels(spark):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from voucherlens.llm.stored import stored
@@ -30,6 +30,9 @@ SEGMENT = 6
 #: many times as frequent there as in ordinary ones.
 MIN_SHARE = 0.03
 MIN_LIFT = 5.0
+#: From this lift on a segment is used in any case; others must find toxic
+#: documents that the segments taken before do not.
+SURE_LIFT = 30.0
 #: Most bytes that either kind of wording takes up in a dictionary.
 DICTIONARY_BYTES = 4096
 #: Words in a window.
@@ -96,6 +99,16 @@ def _joined(segments: list[str]) -> bytes:
     return ("\n".join(merged) + "\n").encode()[-DICTIONARY_BYTES:]
 
 
+def _telling(marked: list[Row], least: float) -> list[str]:
+    """The sure segments of ``marked (segment, found, lift)``, and those that find ``least`` toxic documents more."""
+    chosen, seen = [], set()
+    for row in sorted(marked, key=lambda r: r.lift < SURE_LIFT):
+        if row.lift >= SURE_LIFT or len(set(row.found) - seen) >= least:
+            chosen.append(row.segment)
+            seen.update(row.found)
+    return chosen
+
+
 def _curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton steps, with a slight pull towards 0."""
     x = np.column_stack([np.ones(len(features)), _scaled(features)])
@@ -127,11 +140,12 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     ordinary = "".join(r.word for r in reversed(usual.collect())).encode()[-DICTIONARY_BYTES // 2 :]
     pieces = F.expr(f"transform(sequence(1, greatest(length(word) - {SEGMENT - 1}, 1)), i -> substring(word, i, {SEGMENT}))")
     counted = spoken.select("id", "toxic", F.explode(pieces).alias("segment")).where(F.length("segment") == SEGMENT).distinct()
-    counted = counted.groupBy("segment").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-    lift = (F.col("toxic") / toxic) / ((F.col("ordinary") + 1) / (total - toxic))
-    marked = counted.where((F.col("toxic") >= MIN_SHARE * toxic) & (lift >= MIN_LIFT)).orderBy(F.desc("toxic"), "segment")
-    segments = [r.segment for r in marked.limit(DICTIONARY_BYTES // SEGMENT).collect()]
-    model = ToxicityModel(_joined(segments), ordinary)
+    counted = counted.groupBy("segment").agg(F.collect_set(F.when(F.col("toxic") == 1, F.col("id"))).alias("found"),
+                                             F.sum(1 - F.col("toxic")).alias("ordinary"))
+    lift = (F.size("found") / toxic) / ((F.col("ordinary") + 1) / (total - toxic))
+    marked = counted.select("segment", "found", lift.alias("lift")).where((F.size("found") >= MIN_SHARE * toxic) & (F.col("lift") >= MIN_LIFT))
+    marked = marked.orderBy(F.desc(F.size("found")), "segment").limit(DICTIONARY_BYTES // SEGMENT).collect()
+    model = ToxicityModel(_joined(_telling(marked, MIN_SHARE * toxic)), ordinary)
     seen = sample.mapInArrow(lambda batches: _features(model, batches), "toxic int, saved double, share double").toPandas()
     return ToxicityModel(model.toxic, model.ordinary, _curve(seen[["saved", "share"]].to_numpy(), seen["toxic"].to_numpy()))
 
