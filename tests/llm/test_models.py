@@ -53,6 +53,15 @@ def test_language_model_losses_match_a_plain_count(spark):
     assert cross_entropy_difference(docs.limit(0), F.col("lang") == "en").count() == 0
 
 
+def test_language_model_counts_every_word_by_itself(spark, monkeypatch):
+    # No word stands in two documents but the last one of each, so all others are new to the rest of the corpus.
+    monkeypatch.setattr("voucherlens.llm.language_model.BLOCK_BYTES", 200_000)
+    docs = documents(spark, [(i, " ".join([*(f"w{i}x{k}" for k in range(999)), "same"])) for i in range(300)])
+    chances = np.array([0.1] * 999 + [299.1]) / (299_000 + 0.1 * (1 << 17))
+    rows = cross_entropy_difference(docs, F.col("lang") == "en").collect()
+    assert [r.background_loss for r in rows] == pytest.approx([-np.log(chances).mean()] * 300)
+
+
 def test_token_counts_match_the_tokenizer(spark):
     vocabulary = read_vocabulary()
     pieces = [("<unk>", 0.0), *zip(vocabulary.pieces, vocabulary.scores, strict=True)]
