@@ -5,6 +5,15 @@ from tests.llm.test_near_duplicates import shingles
 from voucherlens.llm.decontamination import contaminated
 
 
+def test_finds_every_item_of_five_to_seven_words(spark):
+    rng = random.Random(9)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    items = [(k, " ".join(word() for _ in range(5 + k % 3))) for k in range(3000)]
+    rows = [(k, " ".join([*(word() for _ in range(k % 40)), text, *(word() for _ in range(40))])) for k, text in items]
+    found = contaminated(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(k, k, 1.0) for k, _ in items]
+
+
 def test_matches_all_pairs_compared(spark, monkeypatch):
     monkeypatch.setattr("voucherlens.llm.decontamination.PART_CHARS", 3000)
     rng = random.Random(4)

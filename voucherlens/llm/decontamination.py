@@ -4,8 +4,10 @@ A short item inside a long document leaves hardly a trace in the document's
 MinHash signature.  So items are partitioned by size, and for each size class
 documents are cut into overlapping windows of twice that size: an item that is
 there fills a good part of some window and shares one of its minima almost
-surely.  Items found so are confirmed by the share of their shingles that the
-whole document contains.
+surely.  Items of a few shingles fill too little of a window for that; they must
+be there whole, so one of their shingles is looked up itself.  Items found
+either way are confirmed by the share of their shingles that the whole document
+contains.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ MIN_CONTAINMENT = 0.75
 #: Hash functions.  An item at the least containment fills 3/17 of a window at
 #: worst and is missed with a probability of (14/17) ** 64, about 4 in a million.
 MINIMA = 64
+#: Items of so few shingles reach the least containment only with all of them.
+WHOLE_SHINGLES = 3
 #: Smallest size class, in shingles; each further class is twice as large.
 LEAST_CLASS = 8
 #: Characters of benchmark text that are sent to the executors at a time.
@@ -45,10 +49,14 @@ class ItemIndex:
         counts = [len((word.words)) for text in texts for word in [next(word_hashes(pa.array([text], pa.string())))]]
         #: Items of fewer words than a shingle, by their number of words.
         self.short = {n: [i for i, count in enumerate(counts) if count == n] for n in range(1, SHINGLE_WORDS) if n in counts}
+        whole = sorted((int(shingles[0]), item) for item, (shingles, count) in enumerate(zip(self.sets, counts, strict=True))
+                       if count >= SHINGLE_WORDS and len(shingles) <= WHOLE_SHINGLES)
+        #: Items of few shingles, by the smallest one.
+        self.whole = np.array([x for x, _ in whole], np.uint64), np.array([item for _, item in whole], np.int64)
         self.classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         found: dict[int, list[tuple[int, int]]] = {}
         for item, (shingles, count) in enumerate(zip(self.sets, counts, strict=True)):
-            if count >= SHINGLE_WORDS:
+            if count >= SHINGLE_WORDS and len(shingles) > WHOLE_SHINGLES:
                 size = max(LEAST_CLASS, 1 << (len(shingles) - 1).bit_length())
                 lowest = (shingles[None] * _FACTORS[:, None] + _ADDENDS[:, None]).min(1)
                 found.setdefault(size, []).extend((int(x), item) for x in _tagged(lowest, np.arange(MINIMA)))
@@ -78,7 +86,7 @@ def _window_bounds(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _candidates(part: WordHashes, windows: np.ndarray, index: ItemIndex) -> set[tuple[int, int]]:
-    """Pairs of a row and an item that share a minimum in a window."""
+    """Pairs of a row and an item that share a minimum in a window, or the shingle that stands for a small item."""
     counts = np.maximum(np.diff(part.offsets) - SHINGLE_WORDS + 1, 0)
     total = int(counts.sum())
     if not total:
@@ -91,7 +99,12 @@ def _candidates(part: WordHashes, windows: np.ndarray, index: ItemIndex) -> set[
     block_begins = np.repeat(begins, blocks) + within * LEAST_CLASS
     bounds = {size: _window_bounds(counts, size) for size in index.classes}
     found = set()
-    for function in range(MINIMA):
+    values, items = index.whole
+    for place in np.flatnonzero(np.isin(shingles, values)):
+        low, high = np.searchsorted(values, shingles[place], "left"), np.searchsorted(values, shingles[place], "right")
+        row = int(np.searchsorted(part.offsets, places[place], "right")) - 1
+        found.update((row, int(item)) for item in items[low:high])
+    for function in range(MINIMA if index.classes else 0):
         lowest = np.minimum.reduceat(shingles * _FACTORS[function] + _ADDENDS[function], block_begins)
         lowest = np.append(lowest, np.uint64(0xFFFFFFFFFFFFFFFF))
         for size, (present, values, items) in index.classes.items():
