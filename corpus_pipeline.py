@@ -3,15 +3,16 @@
 Five stages, each written to a table that the next one reads: rules on quality,
 near duplicates, benchmark leaks, personal data, and mixing the sources.
 
-Documents are told apart by ``doc_id``.  Rows without one cannot be named by a
-stage that removes documents and stay; of several rows with the same one, the
-near-duplicate stage keeps one.  Columns beyond those of the documents are
-passed on.  An empty table passes all stages.
+Rows are told apart by a hash of all their columns, so every row is judged by
+itself, also where ``doc_id`` is missing or repeated.  Rows equal in all columns
+count as one, and the near-duplicate stage keeps one of them.  Columns beyond
+those of the documents are passed on; they cannot be maps, which have no hash.
+An empty table passes all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlens.llm.decontamination import contaminated
@@ -22,25 +23,40 @@ from voucherlens.llm.quality import quality_verdicts
 from voucherlens.llm.stored import stored
 
 
+def _key(docs: DataFrame) -> Column:
+    """A hash of the whole row; which columns are null counts too, as hashing skips them."""
+    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their rows' keys for ids."""
+    return docs.withColumn("doc_id", _key(docs))
+
+
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """The documents but for those listed; the list is as unbounded as they are, so it is never broadcast."""
-    return docs.join(removed.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """``key, document`` of the rows but for those whose keys are listed as ``doc_id``.
+
+    The list is as unbounded as the documents are, so it is never broadcast.
+    """
+    rows = docs.select(_key(docs).alias("key"), F.struct(*docs.columns).alias("document"))
+    return rows.join(removed.select(F.col("doc_id").alias("key")).distinct().hint("merge"), "key", "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, quality_verdicts(docs).where("not kept"))
+    return _without(docs, quality_verdicts(_keyed(docs)).where("not kept")).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    kept = _without(docs.where("doc_id is not null"), near_duplicates(docs).where("not kept"))
-    return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    kept = _without(docs, near_duplicates(_keyed(docs)).where("not kept"))
+    return kept.dropDuplicates(["key"]).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    leaks = contaminated(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, leaks).select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

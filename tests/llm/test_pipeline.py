@@ -21,3 +21,13 @@ def test_odd_and_empty_documents_pass_every_stage(spark, data_root):
         for _, stage in corpus_pipeline.STAGES:
             docs = corpus_pipeline.stored(stage(spark, docs, f"{data_root}/sf0.001"), "stage")
         assert (docs.count() > 0) == bool(rows)
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_by_themselves(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    leak = spark.read.parquet(f"{data}/benchmark.parquet").first().text
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    docs = documents(spark, [(None, text("a")), (None, text("a") + " end"), (None, leak), (7, text("b")), (7, text("c")), (7, leak + " end")])
+    left = lambda stage: sorted(r.text[:2] for r in stage(spark, docs, data).collect())
+    assert left(corpus_pipeline.keep_one_of_each) == sorted(["a0", "b0", "c0", leak[:2]])
+    assert left(corpus_pipeline.drop_benchmark_leaks) == ["a0", "a0", "b0", "c0"]
