@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
+from voucherlens import jobs
 from voucherlens.plans.segment_history import (
     load_segmented_csv,
     processor_for,
@@ -143,3 +144,12 @@ def test_handoff_files_are_bounded(spark, scratch):
     assert len(files) == 5
     assert Counter(map(tuple, read_csv(spark, folder, SEGMENTED_SCHEMA).collect())) == \
         Counter(map(tuple, df.collect()))
+
+
+def test_lenient_export_is_written_by_several_tasks(spark, sf0001):
+    # Spark would join the small partitions of the test data into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert len(jobs.clean_lenient_export(spark, sf0001).inputFiles()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

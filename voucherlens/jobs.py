@@ -37,7 +37,7 @@ from voucherlens.schemas import (
     TYPED_ASSIGNMENT_SCHEMA,
 )
 from voucherlens.sources import parquet as parquet_source
-from voucherlens.sources.csv import read_csv, write_csv, write_csv_version
+from voucherlens.sources.csv import read_csv, write_csv_version
 from voucherlens.sources.parquet import read_with_schema, stream_path, table_path
 from voucherlens.sources.storage import fresh_dir
 
@@ -470,10 +470,10 @@ def load_segmented_csv(spark, data_dir):
 
 
 def clean_lenient_export(spark, data_dir):
-    """The lenient cleaning exported as one CSV file, read back."""
+    """The lenient cleaning exported as CSV, a file or more per task, read back."""
     out = fresh_dir(spark, "lenient-export")
-    write_csv(cleaning.clean_lenient(raw_assignments(spark, data_dir)), out, single_file=True)
-    return read_csv(spark, out, TYPED_ASSIGNMENT_SCHEMA)
+    written = write_csv_version(cleaning.clean_lenient(raw_assignments(spark, data_dir)), out)
+    return read_csv(spark, written, TYPED_ASSIGNMENT_SCHEMA)
 
 
 def refresh_segmented_table(spark, data_dir, root=None):
