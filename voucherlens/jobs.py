@@ -22,11 +22,17 @@ from voucherlens.operators import (
     approximate,
     band_review,
     cleaning,
+    decayed_winners as decay,
     deliveries,
+    fallback,
     models,
     profiling,
     recommend,
+    request_log,
     segments,
+    spellings,
+    volume_changes,
+    winner_confidence as confidence,
     winner_history,
     winners,
 )
@@ -44,6 +50,7 @@ from voucherlens.sources.storage import fresh_dir
 ASSIGNMENTS = "voucher_assignments"
 LATE = "voucher_assignments_late"
 REQUESTS = "voucher_requests"
+REQUEST_LOG = "voucher_request_log"
 BANDS = "segment_bands"
 
 #: The time at which requests are scored, UTC.
@@ -60,6 +67,11 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, REQUEST_SCHEMA, table_path(data_dir, REQUESTS))
 
 
+def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of timed recommendation requests, which may repeat entries."""
+    return spark.read.parquet(table_path(data_dir, REQUEST_LOG))
+
+
 def bands(spark: SparkSession, data_dir: str, scheme: str = "batch") -> BandScheme:
     """The band scheme stored in ``segment_bands`` now."""
     return scheme_from_table(spark.read.parquet(table_path(data_dir, BANDS)), scheme)
@@ -216,6 +228,27 @@ def winner_validity_periods(spark, data_dir):
     return _saved(periods, fresh_dir(spark, "winner-periods"))
 
 
+def winner_in_force_hits(spark, data_dir):
+    """Per group and month, how often amounts given equalled the winner then in force."""
+    return winner_history.winner_in_force_hits(segmented(spark, data_dir))
+
+
+def winner_confidence(spark, data_dir):
+    """Every winner with the share of resampled histories in which it wins again."""
+    return confidence.winner_confidence(voucher_usage_counts(spark, data_dir))
+
+
+def decayed_winners(spark, data_dir, as_of="2021-01-01", stored_as_of="2020-07-01"):
+    """Winners on ``as_of`` with recent assignments counting more.
+
+    Weights are stored as of an earlier date and carried on from there with the
+    assignments given since, as a monthly run would do.
+    """
+    usage = _saved(winner_history.usage_by_period(segmented(spark, data_dir), "day"), fresh_dir(spark, "daily-usage"))
+    stored = _saved(decay.decayed_weights(usage, stored_as_of), fresh_dir(spark, "decayed-weights"))
+    return decay.decayed_winners(decay.carried_on(stored, stored_as_of, usage, as_of))
+
+
 def validate_requests(spark, data_dir):
     """Requests with a validation ``status``: a failure reason or ``valid``."""
     return recommend.validate_requests(requests(spark, data_dir))
@@ -258,6 +291,26 @@ def recommend_vouchers(spark, data_dir):
         DEFAULT_AS_OF)
 
 
+def fallback_recommendations(spark, data_dir):
+    """Requests scored with the history of all countries filling in where their own is short."""
+    usage = _saved(voucher_usage_counts(spark, data_dir), fresh_dir(spark, "usage"))
+    scored = recommend.recommend_vouchers(
+        requests(spark, data_dir), winners.keyed_winners(winners.top_vouchers(usage)), bands(spark, data_dir), DEFAULT_AS_OF)
+    return fallback.recommend_with_fallback(scored, usage)
+
+
+def answer_logged_requests(spark, data_dir):
+    """Every logged request with the answer it would have had at its own time."""
+    usage = winner_history.usage_by_period(segmented(spark, data_dir), "day")
+    runs = _saved(winner_history.winner_runs(usage, "day"), fresh_dir(spark, "winner-runs"))
+    return request_log.answer_logged_requests(logged_requests(spark, data_dir), runs, bands(spark, data_dir))
+
+
+def customer_segment_moves(spark, data_dir):
+    """How customers move between variants from one logged request to their next."""
+    return request_log.customer_segment_moves(logged_requests(spark, data_dir), bands(spark, data_dir))
+
+
 def recommend_both_segments(spark, data_dir):
     """Score every request once as a frequency and once as a recency request."""
     return recommend.recommend_both_segments(
@@ -379,6 +432,21 @@ def daily_assignment_counts(spark, data_dir):
     return analytics.daily_assignment_counts(raw_assignments(spark, data_dir), clean(spark, data_dir))
 
 
+def volume_change_points(spark, data_dir):
+    """Days on which a country's daily requests or assignments rose or fell for good."""
+    asked = volume_changes.daily_counts(
+        request_log.logged_once(logged_requests(spark, data_dir)), F.col("requested_at"), "requests")
+    given = volume_changes.daily_counts(clean(spark, data_dir), F.col("timestamp"), "assignments")
+    return volume_changes.volume_change_points(_saved(asked.unionByName(given), fresh_dir(spark, "daily-volumes")))
+
+
+def country_spelling_matches(spark, data_dir):
+    """Pairs of country spellings in the history and the requests that are at most one slip apart."""
+    counts = spellings.spelling_counts(
+        raw_assignments(spark, data_dir), requests(spark, data_dir), logged_requests(spark, data_dir))
+    return spellings.country_spelling_matches(_saved(counts, fresh_dir(spark, "spellings")))
+
+
 def first_order_cohorts(spark, data_dir):
     """Rows, most-used amount and mean order count per (first-order year, frequency variant)."""
     return analytics.first_order_cohorts(segmented(spark, data_dir))
@@ -556,6 +624,12 @@ def approx_recency_quantiles(spark, data_dir):
     return approximate.approx_recency_quantiles(clean(spark, data_dir))
 
 
+def recency_quantiles_any_period(spark, data_dir):
+    """Days since the last order per country over rolling years, from stored monthly sketches."""
+    sketches = _saved(approximate.monthly_recency_sketches(clean(spark, data_dir)), fresh_dir(spark, "recency-sketches"))
+    return approximate.recency_quantiles_by_period(sketches)
+
+
 def approx_distinct_customers(spark, data_dir):
     """Requests and (approximately) distinct customers per lower-cased country."""
     return approximate.approx_distinct_customers(requests(spark, data_dir))
@@ -641,6 +715,20 @@ def winner_stability_by_week(spark, data_dir):
     return winner_history.winner_stability(runs, usage.agg(F.max("week")).first()[0])
 
 
+def stream_winner_alerts(spark, data_dir, files=None):
+    """The log of alerts raised whenever a group's winner changed as assignments streamed in.
+
+    Reads the export, or the ``files`` of another folder, one file after the other.
+    """
+    from voucherlens.streaming import history as streamed
+
+    root, checkpoint = _stream_dirs(spark, "stream-alerts")
+    store = streamed.HistoryStore(root)
+    streamed.run_history_stream(spark, files or stream_path(data_dir, ASSIGNMENTS), store, checkpoint, bands(spark, data_dir),
+                                update=streamed.raise_winner_alerts, max_files_per_trigger=1)
+    return streamed.read_alerts(spark, store)
+
+
 def stream_recommend_requests(spark, data_dir):
     """Requests streamed and scored against winners fixed beforehand."""
     from voucherlens.streaming import requests as streamed

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from voucherlens.functions.country import country_key
+from voucherlens.functions.days import utc_month_start
 from voucherlens.operators.segments import days_since_last_order
 from voucherlens.operators.winners import GROUP, segment_pairs
-from voucherlens.schemas import AMOUNT, COUNTRY, TOTAL_ORDERS
+from voucherlens.schemas import AMOUNT, COUNTRY, TIMESTAMP, TOTAL_ORDERS
 
 DEFAULT_ACCURACY = 10_000
+#: Values that a stored quantile sketch keeps in its topmost level.
+SKETCH_SIZE = 800
 #: Sampling resolution: a row is kept when its hash falls below rate * this.
 _SAMPLE_BUCKETS = 1_000_000
 
@@ -36,6 +39,30 @@ def approx_recency_quantiles(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY)
         F.col("q")[2].alias("p99"))
 
 
+def monthly_recency_sketches(clean: DataFrame) -> DataFrame:
+    """A sketch of the days since the last order for each UTC month of assignment and country.
+
+    A sketch takes some kilobytes at most, however many rows it stands for.  With
+    :data:`SKETCH_SIZE` its ranks are off by less than 1% of the rows.
+    """
+    month = utc_month_start(TIMESTAMP).alias("month")
+    return clean.groupBy(month, COUNTRY).agg(
+        F.count(F.lit(1)).alias("rows"), F.kll_sketch_agg_bigint(days_since_last_order().cast("long"), SKETCH_SIZE).alias("days"))
+
+
+def recency_quantiles_by_period(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """p50, p90 and p99 of the days since the last order over the ``months`` up to each month.
+
+    Merges the stored sketches of the months in each period, and never reads the history.
+    """
+    latest = sketches.agg(F.max("month")).first()[0]
+    ends = F.sequence("month", F.least(F.add_months("month", months - 1), F.lit(latest)), F.expr("interval 1 month"))
+    periods = sketches.where("month is not null").withColumn("period_end", F.explode(ends)).groupBy("period_end", COUNTRY).agg(
+        F.sum("rows").alias("rows"), F.kll_merge_agg_bigint("days", SKETCH_SIZE).alias("days"))
+    quantile = lambda q: F.kll_sketch_get_quantile_bigint("days", F.lit(q)).cast("int")
+    return periods.select("period_end", COUNTRY, "rows", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))
+
+
 def quantile_frequency_bands(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Approximate quartile cut points of order counts per country."""
     q = _quantiles(F.col(TOTAL_ORDERS), [0.25, 0.5, 0.75], accuracy)

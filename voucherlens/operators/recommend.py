@@ -110,6 +110,13 @@ def _classify(segment: Column, bands: BandScheme, as_of: Column, required: list[
     return status, variant
 
 
+def classified_requests(requests: DataFrame, bands: BandScheme, as_of: str | Column, keep=()) -> DataFrame:
+    """Requests with the ``variant`` they fall in, their ``country_key`` and why they are ``rejected``, if they are."""
+    status, variant = _classify(F.col("segment_name"), bands, _as_of(as_of), REQUEST_COLUMNS)
+    return requests.select(*keep, *REQUEST_COLUMNS, status.alias("rejected"), variant.alias("variant"),
+                           country_key(COUNTRY).alias("country_key"))
+
+
 def recommend_vouchers(requests: DataFrame, keyed: DataFrame, bands: BandScheme = BATCH_BANDS,
                        as_of: str | Column = DEFAULT_AS_OF) -> DataFrame:
     """One scored row per request row.

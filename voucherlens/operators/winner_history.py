@@ -38,6 +38,29 @@ def winner_runs(usage: DataFrame, period: str) -> DataFrame:
     return states.withColumn("begins", begins).where("begins").drop("begins").withColumn("next", F.lead(period).over(until_now))
 
 
+def winner_in_force_hits(segmented: DataFrame) -> DataFrame:
+    """Per group and month, how often amounts given equalled the winner in force on the day before.
+
+    The winner in force before a day is the running maximum over earlier days, so
+    the daily counts are matched with it in one window: no join, and no raw row
+    beyond the first count.  ``matched`` leaves out a group's first day, which has
+    no winner yet; ``given_total`` and ``winner_total`` compare what was given with
+    what following the winner would have cost.
+    """
+    usage = usage_by_period(segmented, "day").withColumn("day_no", F.unix_date("day"))
+    total = F.sum("uses").over(Window.partitionBy(*GROUP, AMOUNT).orderBy("day_no"))
+    earlier = Window.partitionBy(*GROUP).orderBy("day_no").rangeBetween(Window.unboundedPreceding, -1)
+    leader = F.struct("total", (-F.col(AMOUNT).cast("long")).alias("neg"))
+    dated = usage.withColumn("total", total).withColumn("winner", -F.max(leader).over(earlier)["neg"])
+    known = lambda value: F.coalesce(F.sum(F.when(F.col("winner").isNotNull(), value)), F.lit(0))
+    months = dated.groupBy(*GROUP, F.trunc("day", "month").alias("month")).agg(
+        F.sum("uses").alias("assignments"), known(F.col("uses")).alias("matched"),
+        known(F.when(F.col("winner") == F.col(AMOUNT), F.col("uses")).otherwise(0)).alias("hits"),
+        known(F.col("uses") * F.col(AMOUNT)).alias("given_total"), known(F.col("uses") * F.col("winner")).alias("winner_total"))
+    rate = F.when(F.col("matched") > 0, F.col("hits") / F.col("matched"))
+    return months.select(*GROUP, "month", "assignments", "matched", "hits", rate.alias("hit_rate"), "given_total", "winner_total")
+
+
 def winner_validity_periods(segmented: DataFrame) -> DataFrame:
     """Every winning amount with the days from and to which it was in force (no end for the current one)."""
     return winner_runs(usage_by_period(segmented, "day"), "day").select(

@@ -13,7 +13,8 @@ stored twice, and nothing is deleted.
 Derived tables follow the same rule, one committed attempt per batch:
 
 * usage counts and winners: after each batch, the full (small) tables;
-* weekly usage counts: the partial counts of the rows a batch added.
+* weekly usage counts: the partial counts of the rows a batch added;
+* winner alerts: the groups whose winner a batch changed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 from pyspark.storagelevel import StorageLevel
 
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
@@ -45,6 +47,7 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 WINNERS_SCHEMA = COUNTS_SCHEMA
+ALERTS_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields[:3], T.StructField("previous_amount", T.IntegerType()), COUNTS_SCHEMA[AMOUNT]])
 WEEKLY_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("week", T.DateType())])
 
 
@@ -70,6 +73,10 @@ class HistoryStore:
     def weekly_counts(self) -> str:
         return f"{self.root}/weekly_usage_counts"
 
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/winner_alerts"
+
 
 #: Brings tables derived from the history up to date after a batch was merged.
 Update = Callable[[SparkSession, HistoryStore, int], None]
@@ -117,6 +124,27 @@ def update_counts_and_winners(spark: SparkSession, store: HistoryStore, batch: i
     write_attempt(kept.unionByName(changed), store.winners, batch)
 
 
+def raise_winner_alerts(spark: SparkSession, store: HistoryStore, batch: int) -> None:
+    """Update counts and winners, and append an alert for every group whose winner the batch changed.
+
+    A replayed batch compares the same two tables again and commits the same alerts
+    in place of its earlier ones, so none is lost or raised twice.
+    """
+    update_counts_and_winners(spark, store, batch)
+    now = _snapshot(spark, store.winners, WINNERS_SCHEMA, before=batch + 1)
+    before = _snapshot(spark, store.winners, WINNERS_SCHEMA, before=batch).select(
+        *[F.col(c).alias(f"before_{c}") for c in [*GROUP, AMOUNT]])
+    both = now.join(before, [F.col(c).eqNullSafe(F.col(f"before_{c}")) for c in GROUP], "left")
+    changed = both.where(~F.col(AMOUNT).eqNullSafe(F.col(f"before_{AMOUNT}")))
+    write_attempt(changed.select(*GROUP, F.col(f"before_{AMOUNT}").alias("previous_amount"), AMOUNT), store.alerts, batch)
+
+
+def read_alerts(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    """All alerts, numbered within their group in the order raised; a batch raises one per group at most."""
+    number = F.row_number().over(Window.partitionBy(*GROUP).orderBy("batch")).cast("long")
+    return read_committed(spark, store.alerts, ALERTS_SCHEMA).select(*GROUP, number.alias("alert_no"), "previous_amount", AMOUNT)
+
+
 def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
