@@ -18,6 +18,7 @@ from voucherlens.llm import (
     personal_data,
     quality,
     repeated_passages,
+    sharding,
     token_counts,
     toxicity,
 )
@@ -91,3 +92,11 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and tokens of each document."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"), token_counts.read_vocabulary())
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document, dealt so that shards have equally many rows."""
+    dealt = sharding.deal_to_shards(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return dealt.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
