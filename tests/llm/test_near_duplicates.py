@@ -1,5 +1,7 @@
 from tests.llm.texts import WORD, documents, varied
+from voucherlens.llm import near_duplicates as near
 from voucherlens.llm.components import connected_components
+from voucherlens.llm.near_duplicates import _compared as compared
 from voucherlens.llm.near_duplicates import near_duplicates
 
 
@@ -33,6 +35,33 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert set(map(tuple, near_duplicates(documents(spark, rows)).collect())) == expected(rows)
 
 
+def near_copies(count, words=120):
+    """Copies of one text with an edit each, under ids that say nothing about the edits."""
+    return [(i * 7919 % 100_003, " ".join([f"w{k}" if k != i % words else f"edit{i}" for k in range(words)])) for i in range(count)]
+
+
+def test_rows_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 20)
+    rows = []
+    monkeypatch.setattr(near, "_compared", lambda blocks, documents: rows.append(blocks.count()) or compared(blocks, documents))
+    sizes = []
+    for count in (400, 800):
+        rows.clear()
+        got = near_duplicates(documents(spark, near_copies(count))).collect()
+        assert {r.component_id for r in got} == {0} and len(got) == count
+        sizes.append(sum(rows))
+    assert sizes[1] < 2.6 * sizes[0]
+
+
+def test_members_that_no_hub_knows_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", 5)
+    monkeypatch.setattr(near, "HUBS", 0)
+    # Half of each text is the same, so all meet in buckets, but only neighbours are linked.
+    shared = [f"s{k}" for k in range(60)]
+    rows = [(i, " ".join(shared + [f"t{i // 2}x{k}" for k in range(55)] + [f"u{i}"])) for i in range(60)]
+    assert set(map(tuple, near_duplicates(documents(spark, rows)).collect())) == expected(rows)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (7, "a  B c"), (9, None), (10, None)]
     got = sorted(map(tuple, near_duplicates(documents(spark, rows)).collect()), key=str)

@@ -4,6 +4,10 @@ Every document's set of distinct five-word shingles gets the minima of many
 universal hash functions; documents that agree on a whole band of minima meet
 in a bucket.  All members of a bucket are compared on their full sets, in
 blocks of bounded size, and the links found are joined to components.
+
+In a large group that would take blocks for every pair of parts.  So its members
+meet a few hubs of the group first, which joins near copies to one component; only
+those left outside the largest component are then compared with all others.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ BAND_ROWS = 3
 #: Documents and shingles that one side of a comparison block holds on average.
 BLOCK_DOCUMENTS = 100
 BLOCK_SHINGLES = 1_000_000
+#: Members of a large group, on average, that all others are compared with first.
+HUBS = 8
 #: Parts over which the members of one group are spread when they look up a fact about it.
 GROUP_PARTS = 16
 
@@ -124,9 +130,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     table gives an empty result.
 
     Exact copies are linked to their first copy by a digest of the set and only
-    that copy is compared further.  A large bucket is cut into blocks, and each
-    pair of blocks is compared in a task of its own, so that no task and no
-    shuffle row holds a whole group.
+    that copy is compared further.  No task and no shuffle row holds a whole group,
+    and the work for a group of near copies grows with its size.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(documents.mapInArrow(
@@ -134,16 +139,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     filled = sketches.where("doc_id is not null and n_shingles > 0")
     copies = stored(_copies(filled), "copies")
     members = stored(_members(filled.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")), "members")
-    # Nothing bounds the number of members, so they are never broadcast, whatever their stored size.
-    blocks = members.hint("merge").join(documents, "doc_id").groupBy("center", "block_i", "block_j")
-    links = blocks.applyInArrow(_block_links, "a long, b long")
-    groups = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
+    links = stored(_compared(_first_blocks(members), documents), "links").union(copies)
+    groups = stored(connected_components(links), "groups")
+    outside = stored(_sides(members.where("parts > 1"), groups), "outside")
+    if not outside.where("outside").isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+            _compared(_further_blocks(outside), documents)))
     component = F.coalesce("component", "doc_id")
-    return sketches.join(groups, "doc_id", "left").select(
+    return sketches.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _compared(blocks: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(a, b)``: links between the documents that share a ``block`` of a group."""
+    # Nothing bounds the number of members, so they are never broadcast, whatever their stored size.
+    return blocks.hint("merge").join(documents, "doc_id").groupBy("center", "block").applyInArrow(_block_links, "a long, b long")
+
+
 def _part() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_PARTS)).cast("int")
 
@@ -161,19 +174,60 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _members(sketches: DataFrame) -> DataFrame:
-    """The documents to compare, by the smallest document of a bucket they share.
+    """``center, doc_id, n_shingles, size, parts``: the groups to compare, by the smallest document of a shared bucket.
 
-    A document that meets the same smallest document in several buckets is
-    listed once.  Groups above the block size are cut into parts by a hash of
-    the document, and each document goes to every pair of parts with its own.
+    A document that meets the same smallest document in several buckets is listed
+    once.  ``parts`` is how many blocks the group fills.
     """
-    buckets = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")).repartition("bucket")
+    buckets = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     centers = buckets.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("other"))
     centers = centers.where("center < other").select("bucket", "center")
     members = stored(buckets.join(centers, "bucket").select("center", "doc_id", "n_shingles").distinct(), "met")
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    large = members.groupBy("center").agg(parts.alias("parts")).where("parts > 1")
-    members = members.withColumn("part", _part()).join(_for_every_part(large), ["center", "part"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    members = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-    return members.select("center", "doc_id", F.least("own", "other").alias("block_i"), F.greatest("own", "other").alias("block_j"))
+    groups = members.groupBy("center").agg(F.count("*").alias("size"), _parts(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    large = _for_every_part(groups.where("parts > 1"))
+    return members.withColumn("part", _part()).join(large, ["center", "part"], "left").select(
+        "center", "doc_id", "n_shingles", "size", F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
+def _parts(documents: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)), F.lit(1)).cast("int")
+
+
+def _block(kind: str, *parts: Column) -> Column:
+    return F.concat_ws(":", F.lit(kind), *parts)
+
+
+def _own(parts: Column) -> Column:
+    """The part of its group that a document is in."""
+    return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+
+
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """Every member in the block of its part, and a group's hubs in all of its blocks."""
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("hub")), F.lit(1 << 30)) / (1 << 30)
+    hub = (F.col("parts") > 1) & ((chance < HUBS / F.col("size")) | (F.col("doc_id") == F.col("center")))
+    every = F.when(hub, F.expr("sequence(0, parts - 1)")).otherwise(F.array(_own(F.col("parts"))))
+    return members.select("center", "doc_id", F.explode(every).alias("part")).select("center", "doc_id", _block("first", F.col("part")).alias("block"))
+
+
+def _sides(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The large groups that are not one component yet, with the members ``outside`` their largest one."""
+    known = groups.select(F.col("node").alias("doc_id"), "component")
+    labelled = stored(members.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "labelled")
+    counts = labelled.groupBy("center", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "component", "shingles"))
+    sides = counts.groupBy("center").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles")).where("n > main.n")
+    sides = sides.select("center", F.col("main.component").alias("main"), _parts(F.col("main.n"), F.col("main.shingles")).alias("inner"),
+                         _parts(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("outer"))
+    return labelled.withColumn("part", _part()).join(_for_every_part(sides), ["center", "part"]).select(
+        "center", "doc_id", (F.col("component") != F.col("main")).alias("outside"), "inner", "outer")
+
+
+def _further_blocks(sides: DataFrame) -> DataFrame:
+    """Blocks in which every member outside the largest component meets every other member of its group."""
+    within, beyond = _own(F.col("inner")), _own(F.col("outer"))
+    each = lambda parts, block: F.transform(F.expr(f"sequence(0, {parts} - 1)"), block)
+    met = F.when(F.col("outside"), F.concat(
+        each("inner", lambda i: _block("inside", beyond, i)),
+        each("outer", lambda o: _block("outside", F.least(beyond, o), F.greatest(beyond, o)))))
+    return sides.select("center", "doc_id", F.explode(met.otherwise(each("outer", lambda o: _block("inside", o, within)))).alias("block"))
