@@ -61,8 +61,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count their characters anew."""
-    clean = redacted(personal_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else clean
+    clean = redacted(personal_data(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(*[new.get(c, F.col("document")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
