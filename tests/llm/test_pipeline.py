@@ -15,6 +15,13 @@ def test_stages_pass_columns_on_and_keep_one_of_each_group(spark, data_root):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data).count() >= docs.count()
 
 
+def test_redaction_passes_on_columns_that_it_uses_itself(spark, data_root):
+    # The address is made up.
+    docs = documents(spark, [(1, "to a@b.de")]).selectExpr("*", "'x' as spans", "'y' as document", "9 as n_chars")
+    (row,) = corpus_pipeline.redact_personal_data(spark, docs, data_root).collect()
+    assert row.asDict() == {**docs.first().asDict(), "text": "to [email]", "n_chars": 10}
+
+
 def test_odd_and_empty_documents_pass_every_stage(spark, data_root):
     for rows in ([*varied(), (None, "a b"), (3, None)], []):
         docs = documents(spark, rows)

@@ -33,3 +33,16 @@ def test_odd_rows(spark):
     got = without_repeated_passages(documents(spark, [(None, text), (1, text), (1, text), (2, None)])).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 25, 0), (1, 25, 0), (1, 25, 0), (2, 0, 0)]
     assert without_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    passage = [f"p{i}" for i in range(30)]
+    long, short = " ".join([f"w{i}" for i in range(60)] + passage), " ".join(passage)
+    got = sorted((r.n_words, r.n_removed) for r in without_repeated_passages(documents(spark, [(7, long), (7, short)])).collect())
+    assert got in ([(30, 0), (90, 30)], [(30, 30), (90, 0)])
+
+
+def test_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(150_000)]
+    got = without_repeated_passages(documents(spark, [(1, " ".join(words)), (2, " ".join(words[70_000:70_100]))])).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [(1, 150_000, 0), (2, 100, 100)]

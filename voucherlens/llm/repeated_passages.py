@@ -26,6 +26,8 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
 #: Low bits of an anchor's hash that give way to its place, to tell neighbours apart.
 _PLACE_BITS = np.uint64(20)
+#: A window's place is its first word's, behind a hash of the text for documents that share an id.
+_START_BITS = 32
 #: Rows that a task hands over at a time.
 _ROWS = 200_000
 
@@ -60,7 +62,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``passage, doc_id, start``: a document's windows whose anchor is listed with it, each where it first stands."""
+    """``passage, doc_id, place``: a document's windows whose anchor is listed with it, each where it first stands."""
     for batch in batches:
         listed = batch.column(2)
         bounds, values = listed.offsets.to_numpy(), listed.values.to_numpy()
@@ -76,9 +78,10 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places, rows = places[keep], rows[keep]
             for begin in range(0, len(places), _ROWS):
                 at, row = places[begin : begin + _ROWS], rows[begin : begin + _ROWS]
+                texts = batch.column(3).to_numpy()[row + part.first_row].astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(windows[at].view(np.int64)), batch.column(0).take(pa.array(row + part.first_row)),
-                     pa.array((at - part.offsets[row]).astype(np.int32))], ["passage", "doc_id", "start"])
+                     pa.array(texts << _START_BITS | at - part.offsets[row])], ["passage", "doc_id", "place"])
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +91,13 @@ def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = window_hashes(part.words, WINDOW_WORDS)
             rows = batch.slice(part.first_row, len(part.offsets) - 1)
             texts, removed = [], []
-            for row, (text, listed) in enumerate(zip(rows.column(1), rows.column(2), strict=True)):
+            for row, (text, listed, own) in enumerate(zip(*rows.columns[1:], strict=True)):
                 begin, end = part.offsets[row], part.offsets[row + 1]
                 again = np.ones(max(end - begin - WINDOW_WORDS + 1, 0), bool)
                 again[np.unique(windows[begin : begin + len(again)], return_index=True)[1]] = False
                 if listed.is_valid:
-                    again[listed.values.to_numpy()] = True
+                    places = listed.values.to_numpy()
+                    again[places[places >> _START_BITS == own.as_py()] & ((1 << _START_BITS) - 1)] = True
                 words = (text.as_py() or "").encode().split()
                 if again.any():
                     places = np.flatnonzero(again)
@@ -116,25 +120,27 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     input, not on what is left of it.
 
     A null text counts as empty.  Rows that are equal count as one document and
-    are each returned; a row without a ``doc_id`` is returned whole and removes
+    are each returned; those that share a ``doc_id`` only are documents of their own
+    and go by a hash of their text; a row without a ``doc_id`` is returned whole and removes
     nothing elsewhere.  An empty table gives an empty result.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = documents.withColumn("text_hash", F.hash("text"))
     known = documents.where("doc_id is not null")
     # Anchors, windows and texts are shuffled once each, though used twice: both uses read all
     # columns and carry the same filters, or Spark would not see that they are the same.
-    anchors = known.mapInArrow(_anchor_rows, "doc_id long, anchor long")
+    anchors = known.select("doc_id", "text").mapInArrow(_anchor_rows, "doc_id long, anchor long")
     anchors = anchors.where("doc_id is not null and anchor is not null").repartition("anchor")
     repeated = anchors.groupBy("anchor").agg(F.count("doc_id").alias("n")).where("n > 1").select("anchor")
     listed = anchors.join(repeated.hint("merge"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = known.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "anchors")
-    windows = windows.mapInArrow(_window_rows, "passage long, doc_id long, start int")
+    windows = known.join(listed.hint("merge"), "doc_id").select("doc_id", "text", "anchors", "text_hash")
+    windows = windows.mapInArrow(_window_rows, "passage long, doc_id long, place long")
     windows = windows.where("passage is not null and doc_id is not null").repartition("passage")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "place")
     first = windows.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     again = windows.join(first.select("passage", "first").hint("merge"), "passage").where(place > F.col("first"))
-    starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    marked = known.join(starts.hint("merge"), "doc_id", "left").select("doc_id", "text", "starts")
-    unknown = documents.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    places = again.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    marked = known.join(places.hint("merge"), "doc_id", "left").select("doc_id", "text", "places", "text_hash")
+    unknown = documents.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<long>").alias("places"), "text_hash")
     result = "doc_id long, text string, n_words long, n_removed long"
     return marked.mapInArrow(_kept_rows, result).union(unknown.mapInArrow(_kept_rows, result))
