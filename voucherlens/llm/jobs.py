@@ -22,6 +22,7 @@ from voucherlens.llm import (
     token_counts,
     toxicity,
 )
+from voucherlens.llm.stored import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,13 +42,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of sources takes from each document, beside the source's target."""
     documents = _table(spark, data_dir, "documents")
-    mix = mixing.mix_sources(documents)
-    sizes = documents.select("doc_id", "source", mixing.word_count().alias("size"))
-    targets = mixing.source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    taken = mix.groupBy("doc_id").agg(F.sum("mix_size").alias("taken")).withColumnRenamed("doc_id", "taken_id")
-    sizes = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    return sizes.join(taken, F.col("doc_id") == F.col("taken_id"), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    # Texts are read once, for their words and a hash that tells rows apart.
+    sizes = stored(documents.select("doc_id", "source", mixing.word_count().alias("size"), F.xxhash64("text").alias("text_hash")), "words")
+    return mixing.allotted(sizes, F.col("size")).select(
+        "doc_id", "size", F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+        (F.size("mix_shards") * F.col("size")).alias("taken"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

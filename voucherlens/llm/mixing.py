@@ -10,6 +10,8 @@ random order, are then handed to the shards by their quotas and shuffled there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,6 +59,44 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         level = raised
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def hypergeometric(total: Column, places: Column, marked: Column, chance: Column) -> Column:
+    """How many of ``marked`` among ``total`` things are in ``places`` of them, drawn by a ``chance`` from 0 to 1.
+
+    Likelihoods are added up from the likeliest number on, first upwards, then
+    downwards, each from the one before it, until they pass ``chance`` of their sum.
+    That takes some standard deviations of steps, however many things there are.
+    """
+    share = marked / F.greatest(total, F.lit(1))
+    known = F.struct(
+        total.cast("double").alias("total"), places.cast("double").alias("places"), marked.cast("double").alias("marked"), chance.alias("chance"),
+        F.floor((marked + 1.0) * (places + 1.0) / (total + 2.0)).cast("double").alias("mode"),
+        (12 * F.sqrt(places * share * (1 - share)) + 20).cast("int").alias("reach"))
+
+    def walked(x: Column, step: int, goal: Column) -> Column:
+        rest = x["total"] - x["marked"] - x["places"]
+        upwards = lambda k: (x["marked"] - k) * (x["places"] - k) / ((k + 1) * (rest + k + 1))
+        downwards = lambda k: k * (rest + k) / ((x["marked"] - k + 1) * (x["places"] - k + 1))
+        ratio = upwards if step > 0 else downwards
+        state = lambda k, weight, sum_: F.struct(k.alias("k"), weight.alias("weight"), sum_.alias("sum"))
+        further = lambda at: _bound(at["weight"] * ratio(at["k"]), lambda weight: F.when(
+            weight > 0, state(at["k"] + step, weight, at["sum"] + weight)).otherwise(at))
+        return F.aggregate(F.sequence(F.lit(1), x["reach"]), state(x["mode"], F.lit(1.0), F.lit(1.0)),
+                           lambda at, _: F.when(at["sum"] > goal, at).otherwise(further(at)))
+
+    def drawn(x: Column) -> Column:
+        everything = F.lit(float("inf"))
+        sums = F.struct(walked(x, 1, everything)["sum"].alias("up"), (walked(x, -1, everything)["sum"] - 1).alias("down"))
+        return _bound(sums, lambda s: _bound(x["chance"] * (s["up"] + s["down"]), lambda goal: F.when(
+            goal < s["up"], walked(x, 1, goal)["k"]).otherwise(walked(x, -1, goal - s["up"] + 1)["k"])))
+
+    return _bound(known, drawn).cast("long")
+
+
 def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     """``source, shard, n``: how many blocks of each source every shard gets.
 
@@ -67,63 +107,75 @@ def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
     nodes = nodes.select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), "quotas")
     for level in range((shards - 1).bit_length()):
         nodes = nodes.withColumn("left_width", F.expr("cast(ceil(width / 2) as int)"))
-        nodes = nodes.withColumn("total", F.expr("aggregate(quotas, 0L, (sum, q) -> sum + q.n)"))
-        nodes = nodes.withColumn("drawn", F.expr(_draw(level)))
-        halves = ("array(struct(shard as shard, left_width as width, zip_with(quotas, drawn.taken, (q, t) -> struct(q.source as source, t as n)) as quotas), "
-                  "struct(shard + left_width as shard, width - left_width as width, zip_with(quotas, drawn.taken, (q, t) -> struct(q.source as source, q.n - t as n)) as quotas))")
+        nodes = nodes.withColumn("total", F.expr("aggregate(quotas, 0L, (sum, q) -> sum + q.n)")).withColumn("taken", _left_half(level))
+        halves = ("array(struct(shard as shard, left_width as width, zip_with(quotas, taken, (q, t) -> struct(q.source as source, t as n)) as quotas), "
+                  "struct(shard + left_width as shard, width - left_width as width, zip_with(quotas, taken, (q, t) -> struct(q.source as source, q.n - t as n)) as quotas))")
         nodes = nodes.select(F.explode(F.expr(halves)).alias("half")).select("half.*").where("width > 0")
     return nodes.select("shard", F.explode("quotas").alias("q")).select("q.source", "shard", "q.n").where("n > 0")
 
 
-def _draw(level: int) -> str:
-    """SQL that draws the left half's blocks from each source of a node.
+def _left_half(level: int) -> Column:
+    """How many blocks of each source of a node go to its left half, which they fill exactly.
 
-    Blocks are looked at one by one; each goes left with the chance that the
-    places left over there have among the blocks left over, which gives exactly
-    the hypergeometric distribution and fills the left half exactly.
+    Sources are drawn one after the other, each from the places and blocks that
+    those before it leave.
     """
-    chance = f"pmod(xxhash64({SEED}, {level}, shard, s.left), {1 << 40}) / {1 << 40}D"
-    one = (f"named_struct('left', s.left - 1, 'places', s.places - if({chance} * s.left < s.places, 1L, 0L))")
-    source = f"aggregate(sequence(1L, q.n), named_struct('left', acc.left, 'places', acc.places), (s, k) -> {one})"
-    step = f"transform(array({source}), r -> named_struct('left', r.left, 'places', r.places, 'taken', concat(acc.taken, array(acc.places - r.places))))[0]"
-    start = "named_struct('left', total, 'places', cast(round(total * left_width / width) as bigint), 'taken', cast(array() as array<bigint>))"
-    return f"aggregate(quotas, {start}, (acc, q) -> if(q.n > 0, {step}, named_struct('left', acc.left, 'places', acc.places, 'taken', concat(acc.taken, array(0L)))))"
+    places = F.round(F.col("total") * F.col("left_width") / F.col("width")).cast("long")
+    start = F.struct(F.col("total").alias("left"), places.alias("places"), F.array().cast("array<bigint>").alias("taken"))
 
+    def dealt(node: Column, quota: Column) -> Column:
+        count = hypergeometric(node["left"], node["places"], quota["n"], _random(level, F.col("shard"), quota["source"]))
+        return _bound(count, lambda n: F.struct((node["left"] - quota["n"]).alias("left"), (node["places"] - n).alias("places"),
+                                                F.concat(node["taken"], F.array(n)).alias("taken")))
 
-def mix_sources(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it.
+    return F.aggregate("quotas", start, dealt, lambda node: node["taken"])
 
-    Takes ``doc_id``, ``text`` and ``source`` and any other columns, which are
-    passed on, but for its own: ``mix_size`` (words), ``mix_source_size`` and
-    ``mix_target`` (of the source), ``mix_shard`` and ``mix_order`` (a random
-    number; sorting by it within a shard shuffles the shard).
+
+def allotted(documents: DataFrame, size: Column | None = None) -> DataFrame:
+    """Every document with the output shards that the mix takes it to, none, one or two.
+
+    Takes ``source`` and ``text``, or instead of a text its ``size`` in words.  All
+    columns are passed on, but for those added: ``mix_size`` (words),
+    ``mix_source_size`` and ``mix_target`` (of the source), ``mix_place`` (the
+    row's place within its source, from 0 to 1) and ``mix_shards``.  Columns cannot
+    be maps, which have no hash.
 
     Sources are taken in code-point order, null being the last source of its
     own.  A null or empty text has no words; such documents are taken as often
-    as their block is.  Rows with equal ids and sizes are taken alike.  No
-    document is taken more than ``MAX_REPEATS`` times.  An empty table gives an
-    empty mix, and reruns give the same one.
+    as their block is.  Rows are told apart by their content, so ids may be missing
+    or repeated; rows equal in all columns are taken alike.  No row is taken more
+    than ``MAX_REPEATS`` times.  An empty table gives an empty result, and reruns
+    give the same one.
     """
-    own = ["mix_size", "mix_source_size", "mix_target", "mix_shard", "mix_order"]
-    names = F.struct(*[c for c in documents.columns if c not in own]).alias("document")
-    documents = documents.select("doc_id", "source", word_count().alias("mix_size"), names)
-    place = _random(F.col("doc_id"), F.col("mix_size"))
-    sized = stored(documents.select("source", place.alias("place"), F.col("mix_size").alias("size")), "sizes")
+    own = ["mix_size", "mix_source_size", "mix_target", "mix_place", "mix_shards"]
+    names = [c for c in documents.columns if c not in own]
+    place = _random(*[F.col(c) for c in names])
+    documents = documents.select("source", (word_count() if size is None else size).alias("mix_size"), place.alias("place"), F.struct(*names).alias("document"))
+    sized = stored(documents.select("source", "place", F.col("mix_size").alias("size")), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     uses = stored(_block_uses(sized, targets), "uses")
-    slots = uses.withColumn("copy", F.explode(F.expr("sequence(1, uses)")))
     total = targets.agg(F.sum("target")).first()[0] or 0
-    shards = max(1, round(total / SHARD_WORDS))
-    slots = stored(_dealt(slots, shards), "slots").withColumnRenamed("source", "mix_source")
+    slots = _dealt(uses.withColumn("copy", F.explode(F.expr("sequence(1, uses)"))), max(1, round(total / SHARD_WORDS)))
+    slots = slots.groupBy(F.col("source").alias("slot_source"), F.col("block").alias("slot")).agg(F.collect_list(F.struct("until", "mix_shard")).alias("slots"))
     blocks = F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(1))
-    known = targets.select(F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"),
-                           F.col("target").alias("mix_target"), blocks.alias("blocks"))
-    mixed = documents.withColumn("place", place).join(known, F.col("source").eqNullSafe(F.col("mix_source")))
-    mixed = mixed.drop("mix_source").withColumn("block", F.floor(F.col("place") * F.col("blocks")))
-    mixed = mixed.join(slots.withColumnRenamed("block", "slot"), (F.col("block") == F.col("slot"))
-                       & F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("place") <= F.col("until")))
-    order = _random(F.col("doc_id"), F.col("copy"), F.col("mix_shard"))
-    return mixed.select("document.*", "mix_size", "mix_source_size", "mix_target", "mix_shard", order.alias("mix_order"))
+    known = targets.select(F.col("source").alias("name"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), blocks.alias("blocks"))
+    mixed = documents.join(known, F.col("source").eqNullSafe(F.col("name"))).withColumn("block", F.floor(F.col("place") * F.col("blocks")))
+    mixed = mixed.join(stored(slots, "slots"), (F.col("block") == F.col("slot")) & F.col("source").eqNullSafe(F.col("slot_source")), "left")
+    taken = F.filter(F.coalesce("slots", F.array().cast(slots.schema["slots"].dataType)), lambda slot: F.col("place") <= slot["until"])
+    return mixed.select("document.*", "mix_size", "mix_source_size", "mix_target", F.col("place").alias("mix_place"),
+                        F.transform(taken, lambda slot: slot["mix_shard"]).alias("mix_shards"))
+
+
+def mix_sources(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as :func:`allotted` says.
+
+    Instead of ``mix_place`` and ``mix_shards`` they have ``mix_shard`` and
+    ``mix_order``, a random number; sorting by it within a shard shuffles the shard.
+    """
+    mix = allotted(documents.drop("mix_shard", "mix_order"))
+    mix = mix.select("*", F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
+    order = _random(F.col("mix_place"), F.col("mix_copy"), F.col("mix_shard"))
+    return mix.withColumn("mix_order", order).drop("mix_place", "mix_shards", "mix_copy")
 
 
 def _block_uses(sized: DataFrame, targets: DataFrame) -> DataFrame:
