@@ -1,7 +1,9 @@
 """Quality rules: does a document's make-up look like its language's?
 
 A document's shares of character classes and of common words are compared with
-those of its language by the Jensen-Shannon distance.  Text that shouts, lists
+those of its language by the Jensen-Shannon distance.  Both are learned from the
+corpus: the words that stand in most documents of a language, and the mean shares
+of its documents that pass the plain rules.  Text that shouts, lists
 menu entries, carries symbols on every word or repeats one word over and over
 departs from both.  Plain counts (symbols, repeated lines, repeated passages)
 are returned beside the verdict.
@@ -11,17 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from voucherlens.llm.stored import stored
 from voucherlens.llm.words import text_or_empty, words
 
-#: Frequent words of the languages known, in lower case.
-COMMON_WORDS = {
-    "de": "der die und in von zu das mit ist im",
-    "en": "the of and to in is that for it on",
-    "es": "de la que el en y los por con para",
-    "fr": "de la le et les des en un que pour",
-}
+#: Words of a language that a document's histogram has bins for, beside one for all others.
+COMMON_WORDS = 10
 #: Documents with fewer words have too few to compare their shares.
 MIN_COMPARED_WORDS = 50
 #: Largest mean distance from the language's shares, from 0 (equal) to 1 (nothing in
@@ -47,14 +45,26 @@ def js_distance(left: Column, right: Column) -> Column:
     return F.when((total(left) > 0) & (total(right) > 0), F.sqrt(F.greatest(divergence, F.lit(0.0)))).otherwise(0.0)
 
 
-def _measured(documents: DataFrame) -> DataFrame:
+def common_words(documents: DataFrame) -> DataFrame:
+    """``language, common_words``: the words found in most documents of each language, in lower case.
+
+    A document counts once for a word, however often it repeats it.  Documents too
+    short to be compared don't count.
+    """
+    spoken = words()
+    found = documents.where(F.size(spoken) >= MIN_COMPARED_WORDS).select("lang", F.explode(F.array_distinct(F.transform(spoken, F.lower))).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
+    ranked = found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("documents")).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    return ranked.groupBy(F.col("lang").alias("language")).agg(F.sort_array(F.collect_list("word")).alias("common_words"))
+
+
+def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     """One row per document with its counts and histograms.
 
     Each step is a column of its own, so that Spark computes the arrays once.
     """
-    known = F.create_map(*[F.lit(x) for lang, common in COMMON_WORDS.items() for x in (lang, common)])
-    every = " ".join(dict.fromkeys(" ".join(COMMON_WORDS.values()).split()))
-    df = documents.withColumn("_text", text_or_empty()).withColumn("_words", words())
+    df = documents.join(common, F.col("lang").eqNullSafe(F.col("language")), "left")
+    df = df.withColumn("_text", text_or_empty()).withColumn("_words", words())
     df = df.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     df = df.withColumn("n_words", F.size("_words").cast("long"))
     df = df.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
@@ -65,7 +75,7 @@ def _measured(documents: DataFrame) -> DataFrame:
     rest = F.col("word_chars") - F.col("n_symbols") - F.col("_upper") - F.col("_digits") - F.col("_marks")
     df = df.withColumn("classes", F.transform(F.array(rest, "_upper", "_digits", "_marks", "n_symbols"), lambda x: x.cast("double")))
     df = df.withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-    df = df.withColumn("_common", F.split(F.coalesce(F.element_at(known, F.col("lang")), F.lit(every)), " "))
+    df = df.withColumn("_common", F.coalesce("common_words", F.array().cast("array<string>")))
     df = df.withColumn("_hits", F.expr("filter(transform(_words, w -> lower(w)), w -> array_contains(_common, w))"))
     df = df.withColumn("common", F.expr(
         "concat(transform(_common, c -> cast(size(filter(_hits, h -> h = c)) as double)), array(cast(n_words - size(_hits) as double)))"))
@@ -100,21 +110,25 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     A document is rejected by the plain rules (``base_failed``) or, from
     ``MIN_COMPARED_WORDS`` words on, if its mean distance is above the limit.  A
     null or empty text has no words and is rejected.  A missing or unknown
-    language is compared with all documents of that same label, over the common
-    words of every known language.  Repeated rows are judged alike and each
+    language is a language of its own.  Repeated rows are judged alike and each
     returned; an empty table gives an empty result.
     """
     columns = [F.col("doc_id"), F.col("text"), F.lower(F.col("lang").cast("string")).alias("lang")]
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measured = stored(_measured(documents.select(*columns)).select("doc_id", "lang", *counts, "classes", "common"), "quality")
+    documents = documents.select(*columns)
+    measured = stored(_measured(documents, stored(common_words(documents), "common-words")).select("doc_id", "lang", *counts, "classes", "common"), "quality")
     return _judged(measured, _references(measured), counts)
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def _references(measured: DataFrame) -> DataFrame:
-    """Each language's mean shares, every document of some length counting alike."""
-    compared = measured.where(F.col("n_words") >= MIN_COMPARED_WORDS)
+    """Each language's mean shares, every document of some length that passes the plain rules counting alike."""
+    compared = measured.where((F.col("n_words") >= MIN_COMPARED_WORDS) & ~_base_failed())
     shares = lambda bins, k: F.avg(F.get(bins, F.lit(k)) / F.greatest(F.expr(f"aggregate({bins}, 0D, (a, x) -> a + x)"), F.lit(1.0)))
-    sizes = {"classes": 5, "common": 1 + len(dict.fromkeys(" ".join(COMMON_WORDS.values()).split()))}
+    sizes = {"classes": 5, "common": COMMON_WORDS + 1}
     means = [F.array(*[F.coalesce(shares(bins, k), F.lit(0.0)) for k in range(n)]).alias(f"{bins}_mean") for bins, n in sizes.items()]
     return compared.groupBy("lang").agg(*means)
 
@@ -125,8 +139,7 @@ def _judged(measured: DataFrame, references: DataFrame, counts: list[str]) -> Da
     long_enough = F.col("n_words") >= MIN_COMPARED_WORDS
     distance = lambda bins: F.when(long_enough, js_distance(F.col(bins), F.slice(f"{bins}_mean", F.lit(1), F.size(bins)))).otherwise(0.0)
     df = df.withColumn("class_distance", distance("classes")).withColumn("word_distance", distance("common"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     limit = MAX_DISTANCE + SHORT_TEXT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
     near = (F.col("class_distance") + F.col("word_distance")) / 2 <= limit
-    return df.select("doc_id", *counts, base_failed.alias("base_failed"), (~base_failed & near).alias("kept"),
+    return df.select("doc_id", *counts, _base_failed().alias("base_failed"), (~_base_failed() & near).alias("kept"),
                      "class_distance", "word_distance")
