@@ -9,7 +9,8 @@ other over some rounds, and what a trusted pattern introduces is reported too.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` with its place: an array of ``(start, end, value)``.
+def located(text: Column, pattern: str, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Every ``valid`` match of ``pattern`` with its place: an array of ``(start, end, value)``.
 
     Places are code points, the end is exclusive.  They come from the lengths of
     the matches and of the text between them.
@@ -77,7 +78,9 @@ def located(text: Column, pattern: str) -> Column:
         begin = acc["at"] + pair["gap"]
         end = begin + F.length(pair["value"])
         span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        # The array is copied for each match added, so the many that are not valid never enter it.
+        spans = F.when(valid(pair["value"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     return F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, add, lambda acc: acc["spans"])
 
@@ -89,7 +92,7 @@ def with_formats(documents: DataFrame) -> DataFrame:
     for kind in FORMATS:
         clue = F.contains("_text", F.lit(_CLUES[kind])) if kind in _CLUES else F.lit(True)
         possible = clue & F.col("_text").rlike(_PATTERNS[kind])
-        found = F.filter(located(F.col("_text"), _PATTERNS[kind]), lambda span: _valid(kind, span["value"]))
+        found = located(F.col("_text"), _PATTERNS[kind], partial(_valid, kind))
         documents = documents.withColumn(f"_{kind}", F.when(possible, found).otherwise(none))
     return documents
 

@@ -33,8 +33,8 @@ MIN_LIFT = 5.0
 #: From this lift on a segment is used in any case; others must find toxic
 #: documents that the segments taken before do not.
 SURE_LIFT = 30.0
-#: Most bytes that either kind of wording takes up in a dictionary.
-DICTIONARY_BYTES = 4096
+#: Ordinary words, the most frequent ones, that both dictionaries hold.
+ORDINARY_WORDS = 350
 #: Words in a window.
 WINDOW_WORDS = 8
 #: Put before every window and into both dictionaries.  It always compresses, so
@@ -53,7 +53,7 @@ class ToxicityModel:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=15, chain_log=15, hash_log=15, search_log=6, min_match=SEGMENT, target_length=64,
+        window_log=max(15, len(dictionary).bit_length() + 1), chain_log=15, hash_log=15, search_log=6, min_match=SEGMENT, target_length=64,
         strategy=zstandard.STRATEGY_LAZY, write_content_size=0, write_dict_id=0, write_checksum=0)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
@@ -96,7 +96,7 @@ def _joined(segments: list[str]) -> bytes:
                 following = min((s for s in left if s[:-1] == text[1 - SEGMENT :]), default="")
                 text += following[-1:]
             merged.append(text)
-    return ("\n".join(merged) + "\n").encode()[-DICTIONARY_BYTES:]
+    return ("\n".join(merged) + "\n").encode()
 
 
 def _telling(marked: list[Row], least: float) -> list[str]:
@@ -136,15 +136,15 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
     spoken = F.array_distinct(F.transform(words(), lambda w: F.concat(F.lit(" "), F.lower(w), F.lit(" "))))
     spoken = sample.select("toxic", F.posexplode(spoken).alias("at", "word"), F.xxhash64("text").alias("id"))
-    usual = spoken.where("toxic = 0").groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_BYTES // 8)
-    ordinary = "".join(r.word for r in reversed(usual.collect())).encode()[-DICTIONARY_BYTES // 2 :]
+    usual = spoken.where("toxic = 0").groupBy("word").count().orderBy(F.desc("count"), "word").limit(ORDINARY_WORDS)
+    ordinary = "".join(r.word for r in reversed(usual.collect())).encode()
     pieces = F.expr(f"transform(sequence(1, greatest(length(word) - {SEGMENT - 1}, 1)), i -> substring(word, i, {SEGMENT}))")
     counted = spoken.select("id", "toxic", F.explode(pieces).alias("segment")).where(F.length("segment") == SEGMENT).distinct()
     counted = counted.groupBy("segment").agg(F.collect_set(F.when(F.col("toxic") == 1, F.col("id"))).alias("found"),
                                              F.sum(1 - F.col("toxic")).alias("ordinary"))
     lift = (F.size("found") / toxic) / ((F.col("ordinary") + 1) / (total - toxic))
     marked = counted.select("segment", "found", lift.alias("lift")).where((F.size("found") >= MIN_SHARE * toxic) & (F.col("lift") >= MIN_LIFT))
-    marked = marked.orderBy(F.desc(F.size("found")), "segment").limit(DICTIONARY_BYTES // SEGMENT).collect()
+    marked = marked.orderBy(F.desc(F.size("found")), "segment").collect()
     model = ToxicityModel(_joined(_telling(marked, MIN_SHARE * toxic)), ordinary)
     seen = sample.mapInArrow(lambda batches: _features(model, batches), "toxic int, saved double, share double").toPandas()
     return ToxicityModel(model.toxic, model.ordinary, _curve(seen[["saved", "share"]].to_numpy(), seen["toxic"].to_numpy()))
