@@ -45,14 +45,17 @@ def js_distance(left: Column, right: Column) -> Column:
     return F.when((total(left) > 0) & (total(right) > 0), F.sqrt(F.greatest(divergence, F.lit(0.0)))).otherwise(0.0)
 
 
+def _lower_words() -> Column:
+    """The words in lower case, with an empty one where the text begins or ends with white space."""
+    return F.split(F.lower(text_or_empty()), r"[\x20\x09-\x0D]+")
+
+
 def common_words(documents: DataFrame) -> DataFrame:
     """``language, common_words``: the words found in most documents of each language, in lower case.
 
-    A document counts once for a word, however often it repeats it.  Documents too
-    short to be compared don't count.
+    A document counts once for a word, however often it repeats it.
     """
-    spoken = words()
-    found = documents.where(F.size(spoken) >= MIN_COMPARED_WORDS).select("lang", F.explode(F.array_distinct(F.transform(spoken, F.lower))).alias("word"))
+    found = documents.select("lang", F.explode(F.array_distinct(_lower_words())).alias("word")).where("word != ''")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
     ranked = found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("documents")).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
     return ranked.groupBy(F.col("lang").alias("language")).agg(F.sort_array(F.collect_list("word")).alias("common_words"))
@@ -76,7 +79,7 @@ def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     df = df.withColumn("classes", F.transform(F.array(rest, "_upper", "_digits", "_marks", "n_symbols"), lambda x: x.cast("double")))
     df = df.withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     df = df.withColumn("_common", F.coalesce("common_words", F.array().cast("array<string>")))
-    df = df.withColumn("_hits", F.expr("filter(transform(_words, w -> lower(w)), w -> array_contains(_common, w))"))
+    df = df.withColumn("_hits", F.filter(_lower_words(), lambda word: F.array_contains("_common", word)))
     df = df.withColumn("common", F.expr(
         "concat(transform(_common, c -> cast(size(filter(_hits, h -> h = c)) as double)), array(cast(n_words - size(_hits) as double)))"))
     return _with_repeated_words(df)
