@@ -79,7 +79,9 @@ def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     df = df.withColumn("classes", F.transform(F.array(rest, "_upper", "_digits", "_marks", "n_symbols"), lambda x: x.cast("double")))
     df = df.withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     df = df.withColumn("_common", F.coalesce("common_words", F.array().cast("array<string>")))
-    df = df.withColumn("_hits", F.filter(_lower_words(), lambda word: F.array_contains("_common", word)))
+    # Most words are longer than any common one, which is quicker to see.
+    df = df.withColumn("_longest", F.coalesce(F.array_max(F.transform("_common", F.length)), F.lit(0)))
+    df = df.withColumn("_hits", F.expr("transform(filter(_words, w -> length(w) <= _longest and array_contains(_common, lower(w))), w -> lower(w))"))
     df = df.withColumn("common", F.expr(
         "concat(transform(_common, c -> cast(size(filter(_hits, h -> h = c)) as double)), array(cast(n_words - size(_hits) as double)))"))
     return _with_repeated_words(df)
