@@ -81,7 +81,7 @@ def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     df = df.withColumn("_common", F.coalesce("common_words", F.array().cast("array<string>")))
     df = df.withColumn("_hits", F.filter(_lower_words(), lambda word: F.array_contains("_common", word)))
     df = df.withColumn("common", F.expr(
-        "concat(transform(_common, c -> cast(size(filter(_hits, h -> h = c)) as double)), array(cast(n_words - size(_hits) as double)))"))
+        "concat(transform(_common, c -> cast(size(_hits) - size(array_remove(_hits, c)) as double)), array(cast(n_words - size(_hits) as double)))"))
     return _with_repeated_words(df)
 
 
