@@ -102,8 +102,7 @@ def scheme_from_table(bands: DataFrame, scheme: str) -> BandScheme:
     """Build a scheme from band rows (scheme, segment_name, variant, position,
     lower_bound, upper_bound).
 
-    The table is configuration, so its rows for one scheme are brought to the
-    driver; more than :data:`MAX_BANDS` rows is refused rather than shipped.
+    The table is configuration, so its rows for one scheme are brought to the driver.
     """
     rows = (
         bands.filter(F.col("scheme") == scheme)

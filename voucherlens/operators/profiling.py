@@ -87,7 +87,10 @@ def _integral_parts(df: DataFrame, column: str) -> tuple[Column, Column]:
 
 
 def integral_counts(df: DataFrame, columns=(TOTAL_ORDERS, AMOUNT)) -> DataFrame:
-    """Per column: values checked and how many are whole numbers ('' counts as 0)."""
+    """Per column: values checked and how many are whole numbers ('' counts as 0).
+
+    The text 'NaN' is checked, as any text is, and is no whole number; the number NaN is a missing value.
+    """
     aggs, rows = [], []
     for col in columns:
         checked, integral = _integral_parts(df, col)
