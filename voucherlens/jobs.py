@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlens.functions.bands import BandScheme, scheme_from_table
-from voucherlens.functions.days import utc_timestamp_literal
+from voucherlens.functions.days import utc_month_start, utc_timestamp_literal
 from voucherlens.functions.timestamps import parse_request_time
 from voucherlens.plans import history_merge, segment_history
 from voucherlens.plans import warehouse_refresh as refresh
@@ -40,6 +40,7 @@ from voucherlens.schemas import (
     ASSIGNMENT_COLUMNS,
     RAW_ASSIGNMENT_SCHEMA,
     REQUEST_SCHEMA,
+    TIMESTAMP,
     TYPED_ASSIGNMENT_SCHEMA,
 )
 from voucherlens.sources import parquet as parquet_source
@@ -487,7 +488,10 @@ def serving_scheme_impact(spark, data_dir):
 def delivery_reconciliation(spark, data_dir):
     """Rows of each late delivery batch: rejected, already known or newly added."""
     late = spark.read.parquet(table_path(data_dir, LATE))
-    return deliveries.delivery_reconciliation(late, clean(spark, data_dir))
+    # Only rows of the months delivered can be known already, and repeats among them do no harm.
+    history = cleaning.typed_valid_rows(raw_assignments(spark, data_dir)).where(
+        utc_month_start(TIMESTAMP).isin(history_merge.delivery_months(late)))
+    return deliveries.delivery_reconciliation(late, history)
 
 
 # --- exploration conversions --------------------------------------------------
@@ -574,13 +578,19 @@ def recommend_from_warehouse(spark, data_dir):
                                         DEFAULT_AS_OF)
 
 
-def incremental_assignment_merge(spark, data_dir):
-    """History built from the export, with the late delivery merged in."""
+def _merged_history(spark: SparkSession, data_dir: str) -> str:
+    """Path of a history that holds the export as batch 0 and the late delivery as batch 1."""
     path = fresh_dir(spark, "history")
     scheme = bands(spark, data_dir)
     history_merge.merge_delivery(spark, raw_assignments(spark, data_dir), path, scheme, batch=0)
     late = spark.read.parquet(table_path(data_dir, LATE))
     history_merge.merge_delivery(spark, late, path, scheme)
+    return path
+
+
+def incremental_assignment_merge(spark, data_dir):
+    """History built from the export, with the late delivery merged in."""
+    path = _merged_history(spark, data_dir)
     history_merge.publish_history_views(spark, path, root=fresh_dir(spark, "warehouse"))
     return history_merge.history_rows(spark, path)
 
@@ -601,8 +611,9 @@ def withdraw_delivery_batch(spark, data_dir, batch_label="resend-b"):
 
 def late_delivery_winner_changes(spark, data_dir):
     """Winners that change, appear or vanish when the late delivery is merged."""
-    before = winners.winners(segmented(spark, data_dir))
-    after = winners.winners(incremental_assignment_merge(spark, data_dir))
+    path = _merged_history(spark, data_dir)
+    before = winners.winners(history_merge.read_history(spark, path, before_batch=1))
+    after = winners.winners(history_merge.history_rows(spark, path))
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in winners.GROUP],
                       F.col("voucher_amount").alias("before_amount"))
     a = after.select(*winners.GROUP, F.col("voucher_amount").alias("after_amount"))

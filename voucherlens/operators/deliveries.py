@@ -11,11 +11,12 @@ from voucherlens.operators.cleaning import typed_valid_rows
 from voucherlens.schemas import ASSIGNMENT_COLUMNS
 
 
-def delivery_reconciliation(late: DataFrame, clean: DataFrame) -> DataFrame:
+def delivery_reconciliation(late: DataFrame, history: DataFrame) -> DataFrame:
     """Per batch label: rows delivered, rejected, already known and newly added.
 
     ``late`` is the raw delivery with ``delivered_at`` and ``batch_label``,
-    ``clean`` the clean history before it.  A row counts as rejected when the
+    ``history`` the typed rows before it that passed the cleaning, repeated or not; only
+    those of the months delivered are needed.  A row counts as rejected when the
     cleaning drops it for another reason than being a repeat.  Of equal rows that
     the history lacks, the one delivered first is added (then the smallest
     label); the others are known.
@@ -23,8 +24,8 @@ def delivery_reconciliation(late: DataFrame, clean: DataFrame) -> DataFrame:
     judged = typed_valid_rows(late)
     # Equal rows meet as one, map-side combined, before they are looked up in the history.
     distinct = judged.groupBy(*ASSIGNMENT_COLUMNS).agg(F.min(F.struct("delivered_at", "batch_label")).alias("first"))
-    same = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(clean[c]) for c in ASSIGNMENT_COLUMNS])
-    added = distinct.join(clean, same, "left_anti").groupBy(F.col("first.batch_label").alias("batch_label")).agg(
+    same = reduce(lambda a, b: a & b, [distinct[c].eqNullSafe(history[c]) for c in ASSIGNMENT_COLUMNS])
+    added = distinct.join(history, same, "left_anti").groupBy(F.col("first.batch_label").alias("batch_label")).agg(
         F.count(F.lit(1)).alias("added_rows"))
     passed = judged.groupBy("batch_label").agg(F.count(F.lit(1)).alias("passed"))
     delivered = late.groupBy("batch_label").agg(
