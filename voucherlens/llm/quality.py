@@ -79,9 +79,11 @@ def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
     df = df.withColumn("classes", F.transform(F.array(rest, "_upper", "_digits", "_marks", "n_symbols"), lambda x: x.cast("double")))
     df = df.withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     df = df.withColumn("_common", F.coalesce("common_words", F.array().cast("array<string>")))
-    df = df.withColumn("_hits", F.filter(_lower_words(), lambda word: F.array_contains("_common", word)))
-    df = df.withColumn("common", F.expr(
-        "concat(transform(_common, c -> cast(size(_hits) - size(array_remove(_hits, c)) as double)), array(cast(n_words - size(_hits) as double)))"))
+    # Each word's place among the common ones, 0 for all others; then how often each place occurs.
+    df = df.withColumn("_places", F.transform(_lower_words(), lambda word: F.array_position("_common", word)))
+    hits = [(F.size("_places") - F.size(F.array_remove("_places", k))).cast("double") for k in range(1, COMMON_WORDS + 1)]
+    df = df.withColumn("_hits", F.array(*hits))
+    df = df.withColumn("common", F.concat("_hits", F.array(F.col("n_words") - F.aggregate("_hits", F.lit(0.0), lambda total, n: total + n))))
     return _with_repeated_words(df)
 
 
