@@ -89,9 +89,15 @@ def _measured(documents: DataFrame, common: DataFrame) -> DataFrame:
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in passages that occur twice or more in the text."""
-    inside = ", ".join(f"get(_words, i + {k})" for k in range(PASSAGE_WORDS))
-    df = df.withColumn("_passages", F.expr(
-        f"if(n_words < {PASSAGE_WORDS}, array(), transform(sequence(0, cast(n_words as int) - {PASSAGE_WORDS}), i -> xxhash64({inside})))"))
+    # Two hashes of neighbouring or overlapping words make one of a longer passage.
+    df, length = df.withColumn("_passages", F.col("_words")), 1
+    while length < PASSAGE_WORDS:
+        step = min(length, PASSAGE_WORDS - length)
+        df = df.withColumn("_passages", F.expr(
+            f"zip_with(_passages, slice(_passages, {step + 1}, size(_passages)), (a, b) -> xxhash64(a, b))"))
+        length += step
+    # The last places have too few words after them.
+    df = df.withColumn("_passages", F.expr(f"slice(_passages, 1, greatest(size(_passages) - {PASSAGE_WORDS - 1}, 0))"))
     # Most texts repeat nothing; only the others are sorted to find where.
     df = df.withColumn("_sorted", F.expr(
         "if(size(array_distinct(_passages)) < size(_passages), "
