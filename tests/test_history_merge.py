@@ -65,3 +65,22 @@ def test_files_follow_the_months(spark, scratch, sf0001):
     history = history_merge.read_history(spark, scratch)
     files = spark.read.option("basePath", scratch).parquet(scratch).selectExpr("input_file_name() AS file").distinct().count()
     assert files == history.select("month").distinct().count()
+
+
+def test_a_delivery_is_shuffled_once_against_the_history(spark, scratch, sf0001, capsys):
+    raw = jobs.raw_assignments(spark, sf0001)
+    stored = process_vouchers(raw.limit(500)).select(*jobs.ASSIGNMENT_COLUMNS)
+    fresh = process_vouchers(raw, known=stored)
+    assert rows(fresh) + rows(process_vouchers(raw.limit(500))) == rows(process_vouchers(raw))
+    spark.createDataFrame(stored.collect(), stored.schema).write.parquet(scratch)
+    capsys.readouterr()
+    process_vouchers(raw, known=spark.read.parquet(scratch)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_months_of_a_delivery_skip_what_is_no_time(spark):
+    # Made-up times: two accepted forms, a month of their own, and text that is no time.
+    texts = ["2020-01-31 23:59:59", "2020-01-01T00:00:00.5Z", "2020-03-01 00:00:00+00:00", "n/a", "", None]
+    raw = spark.createDataFrame([(t,) for t in texts], "timestamp string")
+    assert sorted(map(str, history_merge.delivery_months(raw))) == ["2020-01-01", "2020-03-01"]

@@ -115,3 +115,13 @@ def test_rows_far_behind_still_reach_the_current_counts(spark, scratch):
         spark.sql("SELECT " + row.format(f"{day} 10:00:00")).write.mode("append").parquet(f"{scratch}/in")
         daily.run_daily_counts(spark, f"{scratch}/in", f"{scratch}/daily", f"{scratch}/ck")
     assert [str(r.day) for r in daily.read_daily_counts(spark, f"{scratch}/daily").orderBy("day").collect()] == ["2020-01-01", "2020-06-01"]
+
+
+def test_many_files_are_taken_in_as_few_portions(spark, scratch, sf0001, monkeypatch):
+    jobs.raw_assignments(spark, sf0001).repartition(9).write.parquet(f"{scratch}/in")
+    batches, update = [], streamed.raise_winner_alerts
+    monkeypatch.setattr(streamed, "raise_winner_alerts", lambda s, store, batch: (batches.append(batch), update(s, store, batch)))
+    alerts = jobs.stream_winner_alerts(spark, sf0001, f"{scratch}/in", portions=2).collect()
+    last = {tuple(r)[:3]: r.voucher_amount for r in sorted(alerts, key=lambda r: r.alert_no)}
+    assert batches == [1, 2]
+    assert last == {tuple(r)[:3]: r.voucher_amount for r in winners.winners(jobs.segmented(spark, sf0001)).collect()}

@@ -11,7 +11,7 @@ batch, and writes the rest as the delivery's own ``batch`` partition:
 * no stored row is rewritten, so a merge costs what the delivery costs;
 * the history is read only for the months the delivery touches: their list
   (bounded by the calendar, not by the data) is taken from the delivery's
-  timestamps and applied as a partition filter before the anti-join;
+  timestamps and applied as a partition filter before the comparison;
 * the write is a new committed attempt of this batch only, so replaying the
   same batch after a failure gives the same history, and merging the same
   rows again under a new batch number adds nothing.  Nothing is deleted.
@@ -56,34 +56,19 @@ def history_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delivery_months(raw: DataFrame) -> list:
-    """The UTC months of a raw delivery's parseable assignment times.
+    """The UTC months that a raw delivery's assignment times begin with.
 
     Their number is bounded by the calendar (twelve a year), not by the data.
+    Accepted times are in UTC, so only the few distinct beginnings are parsed.
     """
     months = (
-        raw.select(utc_month_start(parse_assignment_time(TIMESTAMP)).alias("m"))
-        .filter(F.col("m").isNotNull())
+        raw.select(F.col(TIMESTAMP).substr(1, 7).alias("text")).distinct()
+        .select(utc_month_start(parse_assignment_time(F.concat("text", F.lit("-01 00:00:00")))).alias("m"))
         .distinct()
         .collect()
     )
-    return [r.m for r in months]
-
-
-def new_rows(spark: SparkSession, segmented: DataFrame, path: str, batch: int,
-             months: list | None = None) -> DataFrame:
-    """Rows of ``segmented`` not already stored by a batch before ``batch``.
-
-    ``months``, when given, must cover every month of ``segmented``; only
-    those partitions of the history are read.
-    """
-    incoming = segmented.withColumn("month", utc_month_start(TIMESTAMP))
-    stored = read_history(spark, path, before_batch=batch).select("month", *ASSIGNMENT_COLUMNS)
-    if months is not None:
-        stored = stored.filter(F.col("month").isin(months))
-    cond = incoming["month"] == stored["month"]
-    for c in ASSIGNMENT_COLUMNS:
-        cond = cond & incoming[c].eqNullSafe(stored[c])
-    return incoming.join(stored, cond, "left_anti")
+    # A filter before collecting would be pushed below the first distinct, and parse every row.
+    return [r.m for r in months if r.m is not None]
 
 
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
@@ -100,29 +85,22 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return 0 if latest is None else latest + 1
 
 
-def merge_segmented(spark: SparkSession, segmented: DataFrame, path: str,
-                    batch: int | None = None, deduplicate: bool = True,
-                    months: list | None = None) -> int:
-    """Merge segmented rows into the history; returns the batch number used.
+def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
+                   bands: BandScheme = BATCH_BANDS, batch: int | None = None) -> int:
+    """Clean, label and merge a raw delivery; extra delivery columns are ignored.
 
-    Pass ``deduplicate=False`` when the rows are already distinct (the output
-    of the batch cleaning is), to skip a shuffle, and ``months`` (see
-    :func:`delivery_months`) to read only the history partitions they touch.
+    The cleaning drops stored rows together with repeats, so the delivery is
+    shuffled once for both.
     """
     batch = next_batch(spark, path) if batch is None else batch
-    rows = segmented.dropDuplicates(SEGMENTED_COLUMNS) if deduplicate else segmented
-    write_batch(new_rows(spark, rows, path, batch, months), path, batch)
+    known = None
+    if latest_batch(spark, path, before=batch) is not None:
+        known = read_history(spark, path, before_batch=batch).filter(F.col("month").isin(delivery_months(raw)))
+    rows = process_vouchers(raw, bands, known)
+    write_batch(rows.withColumn("month", utc_month_start(TIMESTAMP)), path, batch)
     return batch
 
 
-def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
-                   bands: BandScheme = BATCH_BANDS, batch: int | None = None) -> int:
-    """Clean, label and merge a raw delivery; extra delivery columns are ignored."""
-    raw = raw.select(*ASSIGNMENT_COLUMNS)
-    return merge_segmented(spark, process_vouchers(raw, bands), path, batch,
-                           deduplicate=False, months=delivery_months(raw))
-
-
 def withdraw_delivery(spark: SparkSession, withdrawn: DataFrame, others: DataFrame, path: str) -> None:
     """Take a delivery's rows back out of the history, but for those that others delivered too.
 

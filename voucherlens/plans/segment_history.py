@@ -21,9 +21,9 @@ from voucherlens.sources.csv import read_csv, write_csv_version
 from voucherlens.sources.parquet import read_merged
 
 
-def process_vouchers(raw: DataFrame, bands: BandScheme = BATCH_BANDS) -> DataFrame:
-    """Clean raw voucher assignments and add both segment labels."""
-    return segment_assignments(clean_assignments(raw), bands)
+def process_vouchers(raw: DataFrame, bands: BandScheme = BATCH_BANDS, known: DataFrame | None = None) -> DataFrame:
+    """Clean raw voucher assignments, without rows already ``known``, and add both segment labels."""
+    return segment_assignments(clean_assignments(raw, known), bands)
 
 
 #: Registered datasets per domain and the processor each one runs.

@@ -27,14 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
-from pyspark.storagelevel import StorageLevel
 
 from voucherlens.functions.bands import BATCH_BANDS, BandScheme
 from voucherlens.plans import history_merge
-from voucherlens.plans.segment_history import process_vouchers
 from voucherlens.operators.winner_history import usage_by_period
 from voucherlens.operators.winners import GROUP, top_vouchers, voucher_usage_counts
-from voucherlens.schemas import AMOUNT, ASSIGNMENT_COLUMNS, RAW_ASSIGNMENT_SCHEMA
+from voucherlens.schemas import AMOUNT, RAW_ASSIGNMENT_SCHEMA
 from voucherlens.sources.commits import latest_batch, read_committed, write_attempt
 from voucherlens.streaming.sources import parquet_stream, run_to_completion
 
@@ -159,13 +157,7 @@ def merge_micro_batch(store: HistoryStore, bands: BandScheme, update: Update | N
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        raw = batch_df.select(*ASSIGNMENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            history_merge.merge_segmented(
-                spark, process_vouchers(raw, bands), store.history, batch=batch_id + 1,
-                deduplicate=False, months=history_merge.delivery_months(raw))
-        finally:
-            raw.unpersist()
+        history_merge.merge_delivery(spark, batch_df, store.history, bands, batch=batch_id + 1)
         if update is not None:
             update(spark, store, batch_id + 1)
 
