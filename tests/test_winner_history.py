@@ -2,8 +2,10 @@
 
 import datetime as dt
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherlens import jobs
@@ -80,6 +82,29 @@ def test_withdrawal(spark, scratch, sf0001, late_first):
     assert rows() == merged
 
 
+def test_rows_stored_before_a_withdrawn_delivery_stay(spark, scratch):
+    def delivered(*countries):
+        return reduce(DataFrame.union, [spark.sql(
+            "SELECT '2020-06-01 10:00:00' AS timestamp, :c AS country_code, '2020-05-01 10:00:00' AS last_order_ts, "
+            "timestamp'2018-01-01' AS first_order_ts, '1' AS total_orders, 1D AS voucher_amount", {"c": c}) for c in countries])
+
+    stored = lambda: Counter(r.country_code for r in history_merge.history_rows(spark, scratch).collect())
+    withdrawn, others = delivered("Peru", None, "Chile", "Chile", "Cuba", ""), delivered("Cuba", "Fiji")
+    history_merge.merge_delivery(spark, delivered("Peru", None, "Mali"), scratch)
+    batch = history_merge.merge_delivery(spark, withdrawn.union(others), scratch)
+    assert stored() == Counter(["Peru", None, "Mali", "Chile", "Cuba", "", "Fiji"])
+    for _ in range(2):
+        history_merge.withdraw_delivery(spark, withdrawn, others, scratch, first_batch=batch)
+        assert stored() == Counter(["Peru", None, "Mali", "Cuba", "Fiji"])
+
+
+def test_a_withdrawal_reads_the_export_only_to_merge_it(spark, sf0001, monkeypatch):
+    compared, typed = [], history_merge.typed_valid_rows
+    monkeypatch.setattr(history_merge, "typed_valid_rows", lambda raw: (compared.extend(raw.inputFiles()), typed(raw))[1])
+    jobs.withdraw_delivery_batch(spark, sf0001)
+    assert compared and all("voucher_assignments_late" in file for file in compared)
+
+
 def test_views_follow_a_withdrawal(spark, sf0001):
     history = jobs.withdraw_delivery_batch(spark, sf0001)
     expected = jobs.winners.winners(history).select("segment_name", "country_code", "variant", "voucher_amount")

Compare a withdrawn delivery only with its own batch (withdraw_delivery_batch)

Symptom: Withdrawing a small delivery took another full pass over the raw export, which had been read and typed already to build the history.
Evidence: The comparison with all other raw rows read 4.1 million rows, 3.5 million of them were shuffled (124 MB), and stored rows of every batch were read to find the few to rewrite.
Fix: Rows that an earlier batch stores came with another delivery and stay, so only raw rows merged in the same batch or later are compared, and only those batches are searched.
Effect: at 1 GB of input CPU 1192 -> 932 s, shuffle 5.39 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.27 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5192 -> 3782 s, shuffle 33.31 -> 25.44 GB, spill 0.00 -> 0.00 GB, read 25.55 -> 19.53 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1344 -> 983 s, shuffle 6.84 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.33 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -101,19 +101,21 @@ def merge_delivery(spark: SparkSession, raw: DataFrame, path: str,
     return batch
 
 
-def withdraw_delivery(spark: SparkSession, withdrawn: DataFrame, others: DataFrame, path: str) -> None:
+def withdraw_delivery(spark: SparkSession, withdrawn: DataFrame, others: DataFrame, path: str, first_batch: int = 0) -> None:
     """Take a delivery's rows back out of the history, but for those that others delivered too.
 
-    ``withdrawn`` and ``others`` are raw rows; together they are all that was
-    merged.  Only batches that stored such rows get a new attempt, without
-    them.  Withdrawing again changes nothing, and merging the delivery again as
-    a new batch restores the history.
+    ``withdrawn`` holds the delivery's raw rows, and ``first_batch`` is the first
+    batch they were merged in.  Rows that an earlier batch stores came with
+    another delivery and stay, so ``others`` needs only the other raw rows
+    merged in that batch or later.  Only batches that stored rows to take out
+    get a new attempt, without them.  Withdrawing again changes nothing, and
+    merging the delivery again as a new batch restores the history.
     """
     rows, kept = clean_assignments(withdrawn.select(*ASSIGNMENT_COLUMNS)), typed_valid_rows(others)
     gone_path = fresh_dir(spark, "withdrawn")
     rows.join(kept, _same_row(rows, kept), "left_anti").write.parquet(gone_path)
     gone = spark.read.schema(rows.schema).parquet(gone_path)
-    stored = read_history(spark, path).filter(F.col("month").isin(
+    stored = read_history(spark, path).filter((F.col("batch") >= first_batch) & F.col("month").isin(
         [r.m for r in gone.select(utc_month_start(TIMESTAMP).alias("m")).distinct().collect()]))
     # The batches of one delivery, not of the whole history.
     batches = stored.join(gone, _same_row(stored, gone), "left_semi").select("batch").distinct().collect()
